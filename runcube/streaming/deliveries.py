@@ -1,9 +1,10 @@
 """Stream: route webhook deliveries as they are archived.
 
 Routed rows and rejects go to separate append-only tables partitioned by
-(day, batch_id); a replayed batch overwrites only its own partitions, so
+batch_id; a replayed batch overwrites only its own partitions, so
 each delivery appears exactly once across stops and restarts. Hourly volumes
-are recomputed for the hours a batch touched, from the stored rows.
+are kept as per-batch partial counts per (hour, outcome, repository), which
+add up exactly at read time, late rows included.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runcube.operators import deliveries as dv
-from runcube.streaming.store import path_exists, replace_partitions
+from runcube.streaming.store import path_exists
 
 DELIVERIES = T.StructType([
     T.StructField("object_key", T.StringType()), T.StructField("day", T.StringType()),
@@ -30,9 +31,10 @@ VOLUME = T.StructType([
     T.StructField("repositories", T.LongType())])
 
 
-def _write_append(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str) -> None:
+    """Overwrite this batch's partition only, so a replay leaves one copy."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(path))
+     .partitionBy("batch_id").parquet(path))
 
 
 def read_routed(spark: SparkSession, out: str) -> DataFrame:
@@ -45,25 +47,33 @@ def read_routed(spark: SparkSession, out: str) -> DataFrame:
     return df.select(*dv.ROUTE_COLUMNS)
 
 
+PARTIALS = T.StructType([
+    T.StructField("day", T.StringType()), T.StructField("hour", T.StringType()),
+    T.StructField("outcome", T.StringType()), T.StructField("repository", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
 def read_volume(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/volume"
+    """Hourly volumes from the per-batch partial counts: deliveries add up, and
+    distinct repositories are counted over the (hour, outcome, repository) keys."""
+    path = f"{out}/volume_partials"
     if not path_exists(spark, path):
         return spark.createDataFrame([], VOLUME)
-    return spark.read.schema(VOLUME).parquet(path).select("day", "hour", "outcome", "deliveries", "repositories")
+    parts = spark.read.schema(PARTIALS).parquet(path)
+    per_repo = parts.groupBy("day", "hour", "outcome", "repository").agg(F.sum("n").alias("n"))
+    return per_repo.groupBy("day", "hour", "outcome").agg(
+        F.sum("n").cast("bigint").alias("deliveries"), F.count("repository").alias("repositories"))
 
 
 def route_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
     routed = dv.route_deliveries(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
-        _write_append(routed.filter(F.col("reason").isNull()), f"{out}/routed")
-        _write_append(routed.filter(F.col("reason").isNotNull()), f"{out}/rejects")
-        hours = routed.select("day", "hour").distinct()
-        days = [r[0] for r in hours.select("day").distinct().collect()]
-        if not days:
-            return
-        stored = read_routed(spark, out).filter(F.col("day").isin(days)).join(hours, ["day", "hour"], "left_semi")
-        replace_partitions(dv.hourly_volume(stored), f"{out}/volume", ["day", "hour"],
-                           f"{out}/_staging/{batch_id}")
+        _write_batch(routed.filter(F.col("reason").isNull()), f"{out}/routed")
+        _write_batch(routed.filter(F.col("reason").isNotNull()), f"{out}/rejects")
+        outcome = F.coalesce(F.col("action"), F.concat(F.lit("reject:"), F.col("reason")))
+        partials = routed.groupBy("day", "hour", outcome.alias("outcome"), "repository", "batch_id").agg(
+            F.count(F.lit(1)).alias("n"))
+        _write_batch(partials.coalesce(1), f"{out}/volume_partials")
     finally:
         routed.unpersist()
 
