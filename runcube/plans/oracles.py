@@ -7,11 +7,24 @@ different strategies. Tables are views named after the Parquet files.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-_DIR = Path(__file__).parent / "sql"
+_DIR = Path(__file__).parent
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
+    """SQL of one query with ``{{other}}`` replaced by the other query's SQL."""
+    if name in seen:
+        raise ValueError(f"circular SQL include: {' -> '.join((*seen, name))}")
+    return _INCLUDE.sub(lambda m: _expand(m.group(1), raw, (*seen, name)), raw[name])
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, from the ``sql`` folder beside this module."""
-    return {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
+    """Query name -> SQL text, from the ``.sql`` files beside this module.
+
+    A file may embed another query as a subquery by writing ``{{name}}``.
+    """
+    raw = {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
+    return {name: _expand(name, raw) for name in raw}
