@@ -21,10 +21,14 @@ def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
     return _INCLUDE.sub(lambda m: _expand(m.group(1), raw, (*seen, name)), raw[name])
 
 
-def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, from the ``.sql`` files beside this module.
+def oracle_queries(*extra_dirs: str | Path) -> dict[str, str]:
+    """Query name -> SQL text, from the ``.sql`` files beside this module and
+    in ``extra_dirs``.
 
     A file may embed another query as a subquery by writing ``{{name}}``.
     """
-    raw = {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
+    files = sorted(_DIR.glob("*.sql"))
+    for d in extra_dirs:
+        files += sorted(Path(d).glob("*.sql"))
+    raw = {p.stem: p.read_text() for p in files}
     return {name: _expand(name, raw) for name in raw}
