@@ -24,11 +24,25 @@ TASK_SET_KIND = "task_set"
 SUCCESSFUL = "SUCCESSFUL"
 
 
+def _absent(array_col: str) -> Column:
+    """True when an array-of-struct column is null.
+
+    It tests one leaf (``execution_id`` of every element), which is null
+    exactly when the array is, so Parquet nested-column pruning reads that leaf
+    instead of every field of every element.
+    """
+    return F.col(f"{array_col}.execution_id").isNull()
+
+
+def is_legacy() -> Column:
+    """A legacy submission file: all three arrays are null."""
+    return _absent("run_executions") & _absent("task_executions") & _absent("validation_executions")
+
+
 def classify_submissions(subs: DataFrame) -> DataFrame:
     """Add ``outcome``/``reason``: legacy files (all three arrays null) and
     submissions on the reserved platform ``ALL`` are rejected."""
-    legacy = (F.col("run_executions").isNull() & F.col("task_executions").isNull()
-              & F.col("validation_executions").isNull())
+    legacy = is_legacy()
     reason = F.when(legacy, F.lit("legacy")).when(F.col("platform") == "ALL", F.lit("all_platform"))
     return subs.withColumn("reason", reason).withColumn(
         "outcome", F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
@@ -36,10 +50,7 @@ def classify_submissions(subs: DataFrame) -> DataFrame:
 
 def usable_submissions(subs: DataFrame) -> DataFrame:
     """Submissions that feed metrics: not legacy, platform not ``ALL``."""
-    return subs.filter(
-        (F.col("platform") != "ALL")
-        & ~(F.col("run_executions").isNull() & F.col("task_executions").isNull()
-            & F.col("validation_executions").isNull()))
+    return subs.filter((F.col("platform") != "ALL") & ~is_legacy())
 
 
 def scope_columns(grain: str) -> list[str]:
@@ -79,6 +90,26 @@ def _task_fold(tasks: Column) -> list[Column]:
     ]
 
 
+# Run fields the metrics read; region and the free-form properties are left
+# unread.
+RUN_LEAVES = {
+    "execution_id": "execution_id", "date_executed": "date_executed", "execution_status": "execution_status",
+    "execution_time_seconds": "execution_time_seconds", "execution_time": "execution_time",
+    "memory_requirements_gb": "memory_requirements_gb", "cpu_requirements": "cpu_requirements",
+    "cost_value": "cost.value", "currency": "cost.currency",
+}
+
+
+def leaf_zip(array_col: str, leaves: dict[str, str]) -> Column:
+    """The array of structs cut down to some fields, element by element.
+
+    Built from one array per field (``array_col.field``), so the Parquet scan
+    reads only those leaves instead of whole elements; a null array stays
+    null and a null element becomes a struct of nulls.
+    """
+    return F.arrays_zip(*[F.col(f"{array_col}.{path}").alias(name) for name, path in leaves.items()])
+
+
 RUN_FIELDS = ["date_executed", "execution_status", "execution_time_seconds", "memory_gb",
               "cpu", "cost_value", "currency", "n_tasks", "failed_tasks"]
 
@@ -86,7 +117,7 @@ RUN_FIELDS = ["date_executed", "execution_status", "execution_time_seconds", "me
 def flatten_runs(subs: DataFrame, drop_all_status: bool = True) -> DataFrame:
     """One row per run element (status ``ALL`` dropped unless asked), measures projected."""
     rows = subs.select(*SCOPE_VERSION, "platform", "file_time", "file_path", "submission_id",
-                       F.posexplode("run_executions").alias("pos", "r"))
+                       F.posexplode(leaf_zip("run_executions", RUN_LEAVES)).alias("pos", "r"))
     if drop_all_status:
         rows = rows.filter(F.col("r.execution_status").isNull() | (F.col("r.execution_status") != "ALL"))
     return rows.select(
@@ -97,8 +128,8 @@ def flatten_runs(subs: DataFrame, drop_all_status: bool = True) -> DataFrame:
         run_seconds(F.col("r.execution_time_seconds"), F.col("r.execution_time")).alias("execution_time_seconds"),
         F.col("r.memory_requirements_gb").alias("memory_gb"),
         F.col("r.cpu_requirements").alias("cpu"),
-        F.col("r.cost.value").alias("cost_value"),
-        F.col("r.cost.currency").alias("currency"),
+        F.col("r.cost_value").alias("cost_value"),
+        F.col("r.currency").alias("currency"),
         F.lit(None).cast("int").alias("n_tasks"),
         F.lit(None).cast("int").alias("failed_tasks"),
     )

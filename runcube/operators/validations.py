@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runcube.operators.executions import latest_per_key, scope_columns, usable_submissions
+from runcube.operators.executions import latest_per_key, leaf_zip, scope_columns, usable_submissions
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION
 
 ALL = "ALL"
 VALIDATION_FIELDS = ["date_executed", "validator_tool", "validator_tool_version", "is_valid", "error_message"]
+# Validation fields the rates read; the free-form properties are left unread.
+VALIDATION_LEAVES = {name: name for name in ["execution_id", *VALIDATION_FIELDS]}
 
 
 def flatten_validations(subs: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def flatten_validations(subs: DataFrame) -> DataFrame:
     tool version is ``ALL`` or whose tool is null are dropped."""
     rows = usable_submissions(subs).select(
         *SCOPE_VERSION, "platform", "file_time", "file_path", "submission_id",
-        F.posexplode("validation_executions").alias("pos", "v"))
+        F.posexplode(leaf_zip("validation_executions", VALIDATION_LEAVES)).alias("pos", "v"))
     rows = rows.filter(F.col("v.validator_tool").isNotNull() & (
         F.col("v.validator_tool_version").isNull() | (F.col("v.validator_tool_version") != ALL)))
     return rows.select(*SCOPE_VERSION, "platform", "file_time", "file_path", "submission_id", "pos",
