@@ -73,7 +73,7 @@ def route_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int)
         outcome = F.coalesce(F.col("action"), F.concat(F.lit("reject:"), F.col("reason")))
         partials = routed.groupBy("day", "hour", outcome.alias("outcome"), "repository", "batch_id").agg(
             F.count(F.lit(1)).alias("n"))
-        _write_batch(partials.coalesce(1), f"{out}/volume_partials")
+        _write_batch(partials, f"{out}/volume_partials")
     finally:
         routed.unpersist()
 
