@@ -173,10 +173,13 @@ SERIES_BINS = {"DAY": 63, "WEEK": 53, "MONTH": 61}
 
 
 def series_binner(unit: str, bins: int | None = None, now: dt.datetime = DEFAULT_NOW,
-                  date_col: str = "date_executed", name: str | None = None) -> Binner:
-    """Bin of a run's local (UTC-4) day, Sunday week or month; the last bin holds ``now``."""
+                  date_col: str = "date_executed", name: str | None = None, ts: Column | None = None) -> Binner:
+    """Bin of a run's local (UTC-4) day, Sunday week or month; the last bin holds ``now``.
+
+    ``ts`` is the already parsed instant, when several binners share it.
+    """
     bins = bins or SERIES_BINS[unit]
-    ts = times.parse_instant(F.col(date_col))
+    ts = times.parse_instant(F.col(date_col)) if ts is None else ts
     today = times.local_day_of(now)
     if unit == "DAY":
         idx = _day_index(ts, today, bins)
@@ -210,34 +213,59 @@ def histogram_binner(column: str = "execution_time_seconds", edges: list[float]
     return Binner(name, bin_of(F.col(column).cast("double"), edges), len(edges) - 1)
 
 
-def _dense(b: Binner) -> Column:
-    """Lay out the (bin, count) entries of one series densely, zeros filled."""
-    entries = F.filter("e", lambda e: e["s"] == F.lit(b.name))
-    lookup = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["b"], e["c"])))
+def _bin_map(b: Binner) -> Column:
+    """Aggregate: bin -> count of one series within a group (other rows skipped)."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("s") == F.lit(b.name), F.struct("b", "c"))))
+
+
+def _dense(b: Binner, lookup: Column) -> Column:
+    """Lay out a group's bin -> count map densely, zeros filled.
+
+    ``lookup`` must be a column (the aggregate's output), so the map is built
+    once per group and not once per bin inside the lambda.
+    """
     return F.transform(F.sequence(F.lit(0), F.lit(b.bins - 1)),
                        lambda i: F.coalesce(lookup[i], F.lit(0).cast("bigint"))).alias(b.name)
 
 
+def _cube_bins(runs: DataFrame, scope: list[str], binners: list[Binner],
+               measures: dict[str, Column] | None = None) -> DataFrame:
+    """Per cube group: ``run_count``, optional measure min/sum/max/count, and a
+    bin -> count map ``_m_<name>`` per binner.
+
+    Every run becomes one statistics entry plus one entry per binner; entries
+    are counted (or summed) at (group, series, bin) grain with map-side partial
+    aggregation, then a second aggregation gathers the at most a few hundred
+    entries of each group. Neither shuffle sends a group's raw runs to one task.
+    """
+    measures = measures or {}
+    none = F.lit(None).cast("double")
+    entries = [F.struct(F.lit("_n").alias("s"), F.lit(0).alias("b"), *[x.alias(n) for n, x in measures.items()])]
+    entries += [F.struct(F.lit(b.name).alias("s"), b.index.cast("int").alias("b"),
+                         *[none.alias(n) for n in measures]) for b in binners]
+    rows = runs.select(*scope, *STATUS_DIMS, F.inline(F.array(*entries))).filter(F.col("b").isNotNull())
+    stat_cols = [f"{n}_{k}" for n in measures for k in ("min", "sum", "max", "n")]
+    aggs = [F.count(F.lit(1)).alias("c"), F.count("execution_status").alias("rc")]
+    for n in measures:
+        aggs += [F.min(n).alias(f"{n}_min"), F.sum(n).alias(f"{n}_sum"),
+                 F.max(n).alias(f"{n}_max"), F.count(n).alias(f"{n}_n")]
+    counted = _grouping_sets(rows, scope, STATUS_DIMS, ["s", "b"]).agg(*aggs, *_flags(STATUS_DIMS))
+    counted = counted.select(*scope, *_labels(STATUS_DIMS), "s", "b", "c", "rc", *stat_cols)
+    stat = F.col("s") == "_n"
+    gathered = [F.max(F.when(stat, F.col(c))).alias(c) for c in ["rc", *stat_cols]]
+    gathered += [_bin_map(b).alias("_m_" + b.name) for b in binners]
+    per_group = counted.groupBy(*scope, *STATUS_DIMS).agg(*gathered).filter(F.col("rc") > 0)
+    return per_group.withColumnRenamed("rc", "run_count")
+
+
 def binned_counts(runs: DataFrame, scope: list[str], binners: list[Binner]) -> DataFrame:
     """Dense count arrays per cube group, one array column per binner.
 
     Every row of a group counts in its bin (null-status rows in status ALL
     groups); groups are those of :func:`status_counts`.
     """
-    entries = [F.struct(F.lit("_n").alias("s"),
-                        F.when(F.col("execution_status").isNotNull(), F.lit(0)).alias("b"))]
-    entries += [F.struct(F.lit(b.name).alias("s"), b.index.cast("int").alias("b")) for b in binners]
-    rows = runs.select(*scope, *STATUS_DIMS, F.inline(F.array(*entries))).filter(F.col("b").isNotNull())
-    counted = _grouping_sets(rows, scope, STATUS_DIMS, ["s", "b"]).agg(
-        F.count(F.lit(1)).alias("c"), *_flags(STATUS_DIMS))
-    counted = counted.select(*scope, *_labels(STATUS_DIMS), "s", "b", "c")
-    per_group = counted.groupBy(*scope, *STATUS_DIMS).agg(
-        F.collect_list(F.struct("s", "b", "c")).alias("e"))
-    run_count = F.aggregate(F.filter("e", lambda e: e["s"] == "_n"), F.lit(0).cast("bigint"),
-                            lambda acc, e: acc + e["c"])
-    cols = [_dense(b) for b in binners]
-    return per_group.select(*scope, *STATUS_DIMS, run_count.alias("run_count"), *cols).filter(
-        F.col("run_count") > 0)
+    out = _cube_bins(runs, scope, binners)
+    return out.select(*scope, *STATUS_DIMS, "run_count", *[_dense(b, F.col("_m_" + b.name)) for b in binners])
 
 
 def run_series(runs: DataFrame, scope: list[str], unit: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -262,12 +290,18 @@ METRIC_COLUMNS = ["run_count", *STAT_COLUMNS, "daily_counts", "weekly_counts", "
 
 
 def all_run_metrics(runs: DataFrame, scope: list[str], now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Counts, statistics, three series and the histogram per cube group."""
-    stats = measure_stats(runs, scope, with_count=True)
-    binners = [series_binner("DAY", now=now, name="daily_counts"),
-               series_binner("WEEK", now=now, name="weekly_counts"),
-               series_binner("MONTH", now=now, name="monthly_counts"),
+    """Counts, statistics, three series and the histogram per cube group, in
+    one pass over the runs (see :func:`_cube_bins`)."""
+    runs = runs.withColumn("_ts", times.parse_instant(F.col("date_executed")))
+    binners = [series_binner("DAY", now=now, name="daily_counts", ts=F.col("_ts")),
+               series_binner("WEEK", now=now, name="weekly_counts", ts=F.col("_ts")),
+               series_binner("MONTH", now=now, name="monthly_counts", ts=F.col("_ts")),
                histogram_binner(name="frequencies")]
-    arrays = binned_counts(runs, scope, binners).drop("run_count")
-    out = stats.join(arrays, [*scope, *STATUS_DIMS], "inner")
-    return out.select(*scope, *STATUS_DIMS, *METRIC_COLUMNS)
+    measures = {name: F.col(col).cast("double") for name, col in MEASURES.items()}
+    out = _cube_bins(runs, scope, binners, measures)
+    stats = []
+    for n in measures:
+        stats += [F.col(f"{n}_min"), (F.col(f"{n}_sum") / F.col(f"{n}_n")).alias(f"{n}_avg"),
+                  F.col(f"{n}_max"), F.col(f"{n}_n")]
+    return out.select(*scope, *STATUS_DIMS, "run_count", *stats,
+                      *[_dense(b, F.col("_m_" + b.name)) for b in binners])
