@@ -7,6 +7,7 @@ returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from runcube.operators import lake
 from runcube.operators import metrics as m
 from runcube.operators import validations as val
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION
+from runcube.session import run_dir
+from runcube.sources.documents import publish_documents
 from runcube.sources.tables import read_submissions_table, read_table
 
 NOW = m.DEFAULT_NOW
@@ -93,15 +96,68 @@ def validator_summary(spark: SparkSession, root: str) -> DataFrame:
     return val.validator_summary(validation_rates(spark, root), list(SCOPE_VERSION))
 
 
-def aggregate_version_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
-    """Every run metric per version cube group (the flat rows of the documents)."""
+def version_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Every run metric per version cube group, computed but not published."""
     return m.all_run_metrics(_vruns(spark, root), list(SCOPE_VERSION), now)
 
 
-def aggregate_entry_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
-    """Every run metric per entry cube group, deduplicated at entry grain."""
-    runs = ex.dedup_runs(_subs(spark, root), "entry")
-    return m.all_run_metrics(runs, list(SCOPE_ENTRY), now)
+def entry_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Every run metric per entry cube group, computed but not published."""
+    return m.all_run_metrics(ex.dedup_runs(_subs(spark, root), "entry"), list(SCOPE_ENTRY), now)
+
+
+@dataclass(frozen=True)
+class Published:
+    """What one grain of a metrics refresh wrote, read back from its files."""
+
+    metrics: DataFrame
+    documents: DataFrame
+    totals: DataFrame
+
+
+def publish_metrics(spark: SparkSession, subs: DataFrame, out: str, now: dt.datetime = NOW,
+                    grains: tuple[str, ...] = ("entry", "version"), buckets: int = 64) -> dict[str, Published]:
+    """Whole metrics refresh: per grain, in the order given (entries before
+    their versions), deduplicate, compute every run metric, nest them with the
+    validator metrics into one document per scope and publish the documents
+    under ``out/<grain>/documents``, replacing each scope's previous one.
+
+    Flat cube rows go to ``out/<grain>/metrics`` (written once, then both the
+    documents and the caller read that table), totals to ``out/<grain>/totals``.
+    A scope with no metrics publishes nothing.
+    """
+    result = {}
+    for grain in grains:
+        scope = ex.scope_columns(grain)
+        base, staging = f"{out}/{grain}", run_dir(spark, f"staging-{grain}")
+        flat = m.all_run_metrics(ex.dedup_runs(subs, grain), scope, now)
+        flat.write.mode("overwrite").parquet(f"{base}/metrics")
+        flat = spark.read.parquet(f"{base}/metrics")
+        summary = val.validator_summary(val.rates_for(subs, grain), scope)
+        new_docs = publish_documents(docs.nest_documents(flat, summary, scope), f"{base}/documents",
+                                     staging, scope, buckets)
+        docs.publish_totals(subs, new_docs, scope, grain).coalesce(1).write.mode("overwrite").parquet(
+            f"{base}/totals")
+        result[grain] = Published(flat, spark.read.parquet(f"{base}/documents").drop("bucket"),
+                                  spark.read.parquet(f"{base}/totals"))
+    return result
+
+
+def aggregate_version_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW,
+                              out: str | None = None) -> DataFrame:
+    """Version-grain refresh: publishes one document per version under ``out``
+    (a fresh folder in the shared folder by default) and returns every run
+    metric per version cube group, the flat rows of those documents."""
+    out = out or run_dir(spark, "metrics")
+    return publish_metrics(spark, _subs(spark, root), out, now, ("version",))["version"].metrics
+
+
+def aggregate_entry_metrics(spark: SparkSession, root: str, now: dt.datetime = NOW,
+                            out: str | None = None) -> DataFrame:
+    """Whole refresh, entries first, then their versions; returns every run
+    metric per entry cube group, deduplicated at entry grain."""
+    out = out or run_dir(spark, "metrics")
+    return publish_metrics(spark, _subs(spark, root), out, now, ("entry", "version"))["entry"].metrics
 
 
 def assemble_metric_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from runcube.operators import executions as ex
 from runcube.plans import ingest, metrics, testruns
 from runcube.sources.tables import read_submissions_table
 
-CORE = [metrics.aggregate_version_metrics, metrics.aggregate_entry_metrics, metrics.validation_rates,
+CORE = [metrics.version_metrics, metrics.entry_metrics, metrics.validation_rates,
         ingest.submit_run_exports, testruns.record_test_runs]
 
 
