@@ -22,6 +22,7 @@ from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION
 from runcube.session import run_dir
 from runcube.sources.documents import publish_documents
 from runcube.sources.tables import read_submissions_table, read_table
+from runcube.streaming import refresh as sr
 
 NOW = m.DEFAULT_NOW
 
@@ -184,8 +185,37 @@ def lake_entry_catalog(spark: SparkSession, root: str) -> DataFrame:
 LAST_REFRESH = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
 
+def refresh_metrics(spark: SparkSession, root: str, out: str | None = None, now: dt.datetime = NOW,
+                    last_refresh: dt.datetime | None = None, dry_run: bool = False,
+                    buckets: int = 64) -> DataFrame:
+    """Incremental refresh: recompute only entries with new submissions.
+
+    A version is stale when it has a file at or after ``last_refresh`` or,
+    without one, a file newer than the refresh state stored under ``out``
+    (every version is stale before the first refresh). Every version of an
+    entry with a stale version is recomputed, entries first. Returns the plan
+    (version, is_stale, newest_file_time); a dry run returns it without
+    publishing anything. The state advances only after both grains are written.
+    """
+    subs = _subs(spark, root)
+    if last_refresh is not None:
+        plan = lake.plan_refresh(subs, last_refresh)
+    else:
+        out = out or run_dir(spark, "refresh")
+        plan = lake.plan_refresh_with_state(subs, sr.read_state(spark, out))
+    if dry_run:
+        return plan
+    out = out or run_dir(spark, "refresh")
+    tag = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    plan.write.mode("overwrite").parquet(f"{out}/_plans/{tag}")
+    plan = spark.read.parquet(f"{out}/_plans/{tag}")
+    sr.refresh_scopes(spark, plan.filter("is_stale"), subs, out, tag, now, buckets)
+    return plan
+
+
 def plan_refresh(spark: SparkSession, root: str, last_refresh: dt.datetime = LAST_REFRESH) -> DataFrame:
-    return lake.plan_refresh(_subs(spark, root), last_refresh)
+    """Dry run of :func:`refresh_metrics` against a last refresh time."""
+    return refresh_metrics(spark, root, last_refresh=last_refresh, dry_run=True)
 
 
 SELECTED_IDS = ["#workflow/github.com/helixworks/germline/short-variant-calling",
