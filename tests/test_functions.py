@@ -115,5 +115,5 @@ def test_topic_tags_and_screening(spark):
     flagged = {r.response_id: r.flagged for r in tp.screen_text(df, "topic").collect()}
     assert flagged == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True, 7: False, 8: False}
     words = spark.createDataFrame([("heck",), ("darn",), (None,), ("",)], "word string")
-    flagged_big = {r.response_id: r.flagged for r in tp.screen_text(df, "topic", words).collect()}
+    flagged_big = {r.response_id: r.flagged for r in tp.screen_text(df, "topic", words, key=["response_id"]).collect()}
     assert flagged_big == flagged
