@@ -62,8 +62,13 @@ def select_archive(deliveries: DataFrame, day: str | None = None, hour: str | No
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Contents archived two or more times: copies, first key and all keys."""
-    out = deliveries.groupBy("content").agg(
+    """Contents archived two or more times: copies, first key and all keys.
+
+    Rows are grouped by the SHA-256 digest of their content, so the shuffle
+    carries 32-byte keys instead of whole event bodies.
+    """
+    digest = F.sha2(F.col("content"), 256)
+    out = deliveries.groupBy(digest.alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("last_modified", "object_key")).alias("_first"),
         F.array_sort(F.collect_list("object_key")).alias("keys"))
