@@ -145,3 +145,31 @@ def test_approximate_distinct_ids_within_five_percent(spark):
     for r in joined:
         assert r.n is not None and r.distinct_ids is not None
         assert abs(r.distinct_ids - r.n) <= max(2 if r.n < 40 else 0, 0.05 * r.n)
+
+
+def test_backfill_keeps_good_files_and_rejects_the_rest_with_reasons(spark, scratch):
+    import os
+
+    from runcube.sources.lake import backfill_results
+
+    root = f"{scratch}/results"
+    rows = [sub(1, "x", "1.0", "AGC", T0, runs=[run("a", "SUCCESSFUL", 10)]),
+            sub(2, "y", "2.0", "ALL", T0, runs=[run("b", "SUCCESSFUL", 5)])]
+    write_submissions(subs_df(spark, rows), root)
+    # Made-up damaged files in the positional layout: not JSON, a legacy
+    # top-level array, and one mistyped field.
+    folder = f"{root}/workflow/github.com/org/wf/3.0/AGC"
+    os.makedirs(folder)
+    with open(f"{folder}/1.json", "w") as fh:
+        fh.write("not json at all")
+    with open(f"{folder}/2.json", "w") as fh:
+        fh.write('[{"executionStatus": "SUCCESSFUL"}]')
+    with open(f"{folder}/3.json", "w") as fh:
+        fh.write('{"runExecutions": [{"executionId": "c", "executionStatus": "FAILED"}], "fileTime": "yesterday"}')
+    accepted, rejects = backfill_results(spark, root)
+    got = {(r.version, r.platform): r for r in accepted.collect()}
+    assert set(got) == {("1.0", "AGC"), ("3.0", "AGC")}
+    assert got[("3.0", "AGC")].corrupt and got[("3.0", "AGC")].run_executions[0].execution_id == "c"
+    assert not got[("1.0", "AGC")].corrupt
+    reasons = sorted((r.version, r.reason) for r in rejects.collect())
+    assert reasons == [("2.0", "all_platform"), ("3.0", "legacy"), ("3.0", "unparsable")]
