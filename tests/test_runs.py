@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -173,3 +174,26 @@ def test_backfill_keeps_good_files_and_rejects_the_rest_with_reasons(spark, scra
     assert not got[("1.0", "AGC")].corrupt
     reasons = sorted((r.version, r.reason) for r in rejects.collect())
     assert reasons == [("2.0", "all_platform"), ("3.0", "legacy"), ("3.0", "unparsable")]
+
+
+def test_scope_selection_by_filter_and_by_glob(spark, scratch):
+    import json
+    import os
+
+    from runcube.operators.lake import scope_glob, select_scope
+
+    root = f"{scratch}/lake"
+    for name, version, platform in [("wf", "1.0", "AGC"), ("wf", "2.0", "AGC"), ("wf", "2.0", "TERRA"),
+                                    ("pipe/line", "1.0", "AGC"), ("other", "1.0", "AGC")]:
+        folder = os.path.join(root, "workflow", "github.com", "org", name.replace("/", "%2F"), version, platform)
+        os.makedirs(folder)
+        with open(f"{folder}/1700000000000.json", "w") as fh:
+            json.dump({"runExecutions": [{"executionId": f"{name}-{version}-{platform}"}]}, fh)
+    wanted = {"name": ["wf", "pipe/line"], "version": "1.0"}
+    narrowed = read_submission_files(spark, root, scope_glob(**wanted))
+    everything = read_submission_files(spark, root)
+    picked = {(r.name, r.version, r.platform) for r in narrowed.collect()}
+    assert picked == {("wf", "1.0", "AGC"), ("pipe/line", "1.0", "AGC")}
+    assert {(r.name, r.version, r.platform) for r in select_scope(everything, **wanted).collect()} == picked
+    with pytest.raises(ValueError):
+        select_scope(everything, nmae="wf")
