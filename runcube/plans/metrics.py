@@ -21,6 +21,8 @@ from runcube.operators import validations as val
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION
 from runcube.session import run_dir
 from runcube.sources.documents import publish_documents
+from runcube.sources.files import write_csv
+from runcube.sources.lake import compact
 from runcube.sources.tables import read_submissions_table, read_table
 from runcube.streaming import refresh as sr
 
@@ -169,9 +171,21 @@ def assemble_metric_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs.document_platforms(counts, rates, list(SCOPE_VERSION))
 
 
-def load_submission_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome, reason and array sizes of every submission, path parts decoded."""
-    return lake.classify_lake(_subs(spark, root))
+def load_submission_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome, reason and array sizes of every submission, path parts decoded.
+
+    Also writes the compact columnar copy of accepted submissions (file time
+    kept) to ``out/compact`` and the rejected files with their reason to
+    ``out/rejected``. JSON lake files are read with
+    :func:`runcube.sources.lake.read_submission_files` first.
+    """
+    out = out or run_dir(spark, "lake")
+    subs = _subs(spark, root)
+    checked = ex.classify_submissions(subs)
+    compact(checked.filter(F.col("outcome") == "accepted"), f"{out}/compact")
+    write_csv(checked.filter(F.col("outcome") == "rejected").select(
+        "file_path", *SCOPE_VERSION, "platform", "file_time", "reason"), f"{out}/rejected")
+    return lake.classify_lake(subs)
 
 
 def lake_version_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from runcube.plans import ingest, metrics, testruns
 from runcube.sources.tables import read_submissions_table
 
 CORE = [metrics.version_metrics, metrics.entry_metrics, metrics.validation_rates,
-        ingest.submit_run_exports, testruns.record_test_runs]
+        ingest.run_export_outcomes, testruns.test_run_records]
 
 
 def plan_text(df) -> str:
