@@ -52,6 +52,7 @@ def test_histogram_bins_are_half_open(spark):
 
 
 def test_validation_feed_lines(spark):
+    # Made-up feed lines, several deliberately malformed, for the test.
     lines = [
         (1, "trsId,versionName,isValid,dateExecuted"),
         (2, "#workflow/a/b,1.0,TRUE,2024-01-01T00:00:00Z"),
@@ -106,6 +107,7 @@ def test_delivery_routing_odd_payloads(spark):
 
 
 def test_topic_tags_and_screening(spark):
+    # Made-up model responses, some with blocked words, for the test.
     rows = [(1, "<summary>Aligns reads.</summary>"), (2, "<summary>Calls variants.</summary>\n"),
             (3, "Drat! what the heck."), (4, "Counts sex chromosomes."), (5, "A Crud tool"),
             (6, "gosh darn it"), (7, None), (8, '"Quotes, commas" stay')]
