@@ -70,3 +70,24 @@ def test_run_time_percentiles_within_one_percent_of_rank(spark):
             slack = max(1, int(0.01 * n))
             ranks = [i + 1 for i, x in enumerate(g.xs) if x == got]
             assert ranks and any(abs(r - want) <= slack for r in ranks)
+
+
+def pushed_filters(df) -> list[str]:
+    """Source filters handed to every file scan of the executed plan."""
+    found = []
+
+    def walk(node):
+        if node.nodeName().startswith("Scan") and hasattr(node, "pushedDownFilters"):
+            found.append(node.pushedDownFilters().toString())
+        children = node.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+
+    plan = df._jdf.queryExecution().executedPlan()
+    walk(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return found
+
+
+def test_selected_entries_are_chosen_in_the_scan(spark):
+    pushed = pushed_filters(metrics.refresh_selected_entries(spark, data_dir("sf0.001")))
+    assert pushed and all("EqualTo(org,helixworks)" in f for f in pushed)
