@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from runcube.llm.words import ranges
+
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -167,7 +169,7 @@ class Bpe:
         begins[~whole], counts[~whole] = ends[:-1], np.diff(ends)
         begins[whole] = ends[-1] + np.arange(len(wholes))
         if len(wholes):
-            flat, sizes = _gather(flat, sizes, _ranges(begins, counts))
+            flat, sizes = _gather(flat, sizes, ranges(begins, counts))
         return flat, _sums(_sums(sizes, counts), per_text)
 
     def _parts(self, text: str) -> list[str]:
@@ -191,7 +193,7 @@ class Bpe:
     def decode(self, tokens: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Texts of consecutive runs of tokens; bytes that are not UTF-8 become U+FFFD."""
         sizes = self.piece_sizes[tokens]
-        data = self.piece_bytes[_ranges(self.piece_ends[tokens] - sizes, sizes)]
+        data = self.piece_bytes[ranges(self.piece_ends[tokens] - sizes, sizes)]
         ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
         raw = pa.Array.from_buffers(pa.large_binary(), len(counts),
                                     [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
@@ -211,7 +213,7 @@ def _numbered() -> dict:
 def _gather(flat: np.ndarray, sizes: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Contents and sizes of the lists numbered ``used``, of lists that lie one after another in ``flat``."""
     firsts = np.cumsum(sizes) - sizes
-    return flat[_ranges(firsts[used], sizes[used])], sizes[used]
+    return flat[ranges(firsts[used], sizes[used])], sizes[used]
 
 
 def _sums(sizes: np.ndarray, per_group) -> np.ndarray:
@@ -226,12 +228,6 @@ def _every_other(after: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0
 
 
-def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers begin .. begin + size - 1 of each range, one after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - (ends - sizes), sizes)
-
-
 @lru_cache(maxsize=2)
 def _load(source: str) -> Bpe:
     return Bpe(source)

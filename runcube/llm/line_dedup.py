@@ -9,7 +9,7 @@ the texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +45,20 @@ def _digest(key: bytes) -> bytes:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = 10, filter_bits: int = 1 << 27) -> DataFrame:
-    """One row per input row: ``id_col``, ``text``, ``n_lines`` (before dropping), ``n_dropped``.
+                        min_chars: int = 10, filter_bits: int = 1 << 27, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per input row: ``id_col``, ``text``, ``n_lines`` (before dropping), ``n_dropped``, then ``carry``.
 
     Lines compare without surrounding white space and ASCII case. A line of at
     least ``min_chars`` characters held by two or more documents stays only in
     the document with the smallest id, there as often as it occurs. Null and
     empty texts are one empty line. Rows sharing an id count as one document.
     Rows without an id are returned unchanged and make no other line a repeat.
-    Other columns of ``docs`` are ignored.
+    Columns named in ``carry`` are passed on, others are ignored.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    known = rows.where("id is not null")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                       F.struct(*carry, F.lit(None).cast("int").alias("_")).alias("carried"))
+    known = rows.where("id is not null").select("id", "text")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -83,7 +84,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .agg(F.collect_set("line").alias("lines")))
 
     out_schema = StructType([StructField(id_col, rows.schema["id"].dataType), StructField("text", StringType()),
-                             StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+                             StructField("n_lines", LongType()), StructField("n_dropped", LongType()), rows.schema["carried"]])
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -97,6 +98,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 texts.append(b"\n".join(kept))
                 totals.append(len(lines))
                 dropped.append(len(lines) - len(kept))
-            yield batch(out_schema, b.column(0), pa.array(texts, pa.binary()).cast(pa.string()), totals, dropped)
+            yield batch(out_schema, b.column(0), pa.array(texts, pa.binary()).cast(pa.string()), totals, dropped,
+                        b.column(3))
 
-    return rows.join(drops, "id", "left").select("id", "text", "lines").mapInArrow(rewrite, out_schema)
+    kept = rows.join(drops, "id", "left").select("id", "text", "lines", "carried").mapInArrow(rewrite, out_schema)
+    return kept.select(id_col, "text", "n_lines", "n_dropped", *(F.col("carried")[c].alias(c) for c in carry))

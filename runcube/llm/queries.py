@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcube.llm import bpe, line_dedup, warc
+from runcube.llm import backoff_scores, benchmark_leaks, bpe, line_dedup, near_vectors, quality, repeated_passages, similar_texts, warc
+from runcube.llm.staging import staged
 from runcube.session import run_dir
 
 
@@ -42,3 +43,37 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode(tokens, tokenizer_file()).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return similar_texts.similar_texts(table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, and where these lie."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned without the held-out fifth of the labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    stats = staged(quality.statistics(table(spark, folder, "documents")), "text-statistics")
+    model = quality.fit(stats, table(spark, folder, "labels").where(~held_out))
+    return stats.select("doc_id", held_out.alias("held_out"), model.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items they hold."""
+    return benchmark_leaks.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document under a language model of all documents."""
+    return backoff_scores.backoff_scores(table(spark, folder, "documents"))

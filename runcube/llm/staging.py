@@ -21,9 +21,24 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def batch(schema: StructType, *columns) -> pa.RecordBatch:
-    """An Arrow batch of ``schema`` from one array or list per column."""
-    wanted = to_arrow_schema(schema)
+_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
+          "binary": pa.binary(), "boolean": pa.bool_()}
+
+
+def _arrow_type(name: str) -> pa.DataType:
+    return pa.list_(_arrow_type(name[6:-1])) if name.startswith("array<") else _TYPES[name]
+
+
+def batch(schema: StructType | str, *columns) -> pa.RecordBatch:
+    """An Arrow batch of ``schema`` from one array or list per column.
+
+    Tasks have no session to parse a schema with; plain ones ("id long, text
+    string") can be given as text.
+    """
+    if isinstance(schema, str):
+        wanted = pa.schema([(name, _arrow_type(kind)) for name, kind in (f.split() for f in schema.split(", "))])
+    else:
+        wanted = to_arrow_schema(schema)
     arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
               for c, f in zip(columns, wanted, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names=wanted.names)

@@ -19,6 +19,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARKS = _SPACE.copy()
+_MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _LETTER = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LETTER[65:91] = _LETTER[97:123]
 
@@ -34,6 +36,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers begin .. begin + size - 1 of each range, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - (ends - sizes), sizes)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
@@ -59,8 +67,11 @@ class Words:
         return np.repeat(np.arange(self.rows), np.diff(self.bounds))
 
 
-def hashed_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Hash every word of every text, some rows at a time; null texts have no words."""
+def hashed_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, punctuation: bool = True) -> Iterator[Words]:
+    """Hash every word of every text, some rows at a time; null texts have no words.
+
+    Without ``punctuation``, ASCII marks separate words as white space does.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -71,13 +82,14 @@ def hashed_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Wo
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, side="right")) - 1)
         last = min(last, len(texts))
-        yield _hash_rows(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], row)
+        yield _hash_rows(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], row,
+                         _SPACE if punctuation else _MARKS)
         row = last
 
 
-def _hash_rows(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
+def _hash_rows(data: np.ndarray, offsets: np.ndarray, first_row: int, breaks: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(breaks[data], out=inside[:-1])
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
