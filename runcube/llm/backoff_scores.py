@@ -28,10 +28,11 @@ COUNT_SCHEMA = "word long, n long"
 PAIR_SCHEMA = "part int, ids binary, firsts binary, seconds binary"
 SCORE_SCHEMA = "id long, word long, n long, score double"
 BEGIN = 0
+SLICE_ROWS = 2000
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", factor: float = 0.4,
-                   frequent: int = 1 << 20, part_words: int = 2_000_000) -> DataFrame:
+                   frequent: int = 1 << 20, part_words: int = 1_000_000) -> DataFrame:
     """One row per id: ``id_col``, ``n_words``, ``log10_score`` and ``mean_log10`` (per word).
 
     The first word of a text follows a mark that begins every text. Texts
@@ -51,7 +52,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // part_words)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (whole.slice(lo, SLICE_ROWS) for whole in batches for lo in range(0, whole.num_rows, SLICE_ROWS)):
             ids, found = b.column(0).to_numpy(), []
             for w in hashed_words(b.column(1)):
                 words = _short(w.hashes)

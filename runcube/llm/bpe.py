@@ -32,7 +32,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Sp
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_PAIR = re.compile(f"[{_SPACES}][{_SPACES}]")
 SPACE_RUN = re.compile(f"([{_SPACES}]+(?=[{_SPACES}][^{_SPACES}])|[{_SPACES}][{_SPACES}]+\\Z)")
-CHUNK_CHARS = 16 << 20
+CHUNK_CHARS = 8 << 20
 
 
 def byte_letters() -> list[str]:
