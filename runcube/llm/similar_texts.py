@@ -29,7 +29,8 @@ from runcube.llm.words import hashed_words, shingle_rows
 from runcube.session import run_dir
 
 SET_SCHEMA = "id long, size int, signature binary, tokens binary"
-INDEX_SCHEMA = "token long, id long, part long, size int, place int"
+INDEX_SCHEMA = "entry long, id long, part long, size int"
+PLACE_BITS = 20
 PAIR_SCHEMA = "a long, b long"
 TOKEN_BYTES = 5
 FIRST_TOKENS = 4
@@ -62,8 +63,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = _stored_by_id(_sets(rows, words))
     kinds = staged(sets.where("size > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("id")), "kinds")
-    unique = sets.join(kinds, ["id", "signature"]).dropDuplicates(["id"])
-    first = _index(unique.withColumn("part", F.col("id")), percent, FIRST_TOKENS)
+    chosen = kinds.withColumnRenamed("signature", "kind")
+    unique = sets.join(chosen, "id").where(F.col("signature") == F.col("kind")).select(sets.columns)
+    first = (_index(unique.withColumn("part", F.col("id")), percent, FIRST_TOKENS)
+             .select(F.shiftright("entry", PLACE_BITS).alias("token"), "id"))
     pivots = first.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
     close = _confirmed(first.join(pivots, "token").where("a < id").select("a", F.col("id").alias("b")).distinct(),
                        sets, percent)
@@ -136,7 +139,10 @@ def _common_shingles(rows: DataFrame, words: int) -> np.ndarray:
 
 
 def _index(sets: DataFrame, percent: int, most: int | None = None) -> DataFrame:
-    """One row per prefix shingle of each set; of the first ``most`` of them if given."""
+    """One row per prefix shingle of each set; of the first ``most`` of them if given.
+
+    ``entry`` holds the shingle and, in its lower bits, the place in the set.
+    """
     schema = INDEX_SCHEMA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +155,8 @@ def _index(sets: DataFrame, percent: int, most: int | None = None) -> DataFrame:
                 continue
             tokens = np.concatenate([unpack(t.as_buffer(), n) for t, n in zip(b.column(3), lengths, strict=True)])
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            yield batch(schema, tokens, *(np.repeat(x, lengths) for x in (ids, parts, sizes)), place)
+            entries = tokens << PLACE_BITS | np.minimum(place, (1 << PLACE_BITS) - 1)
+            yield batch(schema, entries, *(np.repeat(x, lengths) for x in (ids, parts, sizes)))
 
     return sets.select("id", "part", "size", "tokens").mapInArrow(run, schema)
 
@@ -158,32 +165,35 @@ def _across_groups(index: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that their index lists don't rule out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 5
+        held = [np.zeros(0, np.int64)] * 4
         for b in batches:
             columns = [np.concatenate([h, c.to_numpy().astype(np.int64)]) for h, c in zip(held, b.columns, strict=True)]
-            last = np.searchsorted(columns[0], columns[0][-1]) if len(columns[0]) else 0
+            token = columns[0] >> PLACE_BITS
+            last = np.searchsorted(token, token[-1]) if len(token) else 0
             held = [c[last:] for c in columns]
             yield from _list_pairs([c[:last] for c in columns], percent)
         yield from _list_pairs(held, percent)
 
-    return index.repartition("token").sortWithinPartitions("token", "size").mapInArrow(run, PAIR_SCHEMA)
+    token = F.shiftright("entry", PLACE_BITS)
+    return index.repartition(token).sortWithinPartitions(token, "size").mapInArrow(run, PAIR_SCHEMA)
 
 
 def _list_pairs(columns: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    token, ids, part, size, place = columns
+    entry, ids, part, size = columns
+    token, place = entry >> PLACE_BITS, entry & ((1 << PLACE_BITS) - 1)
     if not len(token):
         return
     firsts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
     lengths = np.diff(np.append(firsts, len(token)))
     mixed = np.repeat(np.minimum.reduceat(part, firsts) != np.maximum.reduceat(part, firsts), lengths)
-    token, ids, part, size, place = (c[mixed] for c in columns)
+    token, ids, part, size, place = (c[mixed] for c in (token, ids, part, size, place))
     left, step, schema = np.arange(len(token)), 1, PAIR_SCHEMA
     while len(left):
         left = left[left + step < len(token)]
         right = left + step
         near = (token[left] == token[right]) & (100 * size[left] >= percent * size[right])
         left, right = left[near], right[near]
-        possible = 1 + np.minimum(size[left] - place[left], size[right] - place[right]) - 1
+        possible = np.minimum(size[left] - place[left], size[right] - place[right])
         open_pairs = (part[left] != part[right]) & ((100 + percent) * possible >= percent * (size[left] + size[right]))
         x, y = ids[left[open_pairs]], ids[right[open_pairs]]
         if len(x):
@@ -196,7 +206,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the threshold; each ``b`` is compared as it streams by."""
     pairs = staged(pairs, "set-pairs")
     wanted = pairs.select("a", F.col("b").alias("id")).unionByName(pairs.select("a", F.col("a").alias("id")).distinct())
-    held = (wanted.join(sets.where("size > 0").dropDuplicates(["id"]), "id").select("a", "id", "tokens")
+    held = (wanted.join(sets.where("size > 0"), "id").select("a", "id", "tokens")
             .repartition("a").sortWithinPartitions("a", F.col("id") != F.col("a")))
     schema = PAIR_SCHEMA
 
