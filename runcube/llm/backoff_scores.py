@@ -37,16 +37,15 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     The first word of a text follows a mark that begins every text. Texts
     without words score 0, with a null mean. Rows without an id are ignored,
-    rows sharing an id are summed. Words that make up at least one in
-    ``frequent`` of all words, so ``frequent`` at most, have their counts sent
-    to every executor.
+    rows sharing an id are summed. The counts of the most frequent words,
+    ``frequent`` at most, are sent to every executor.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     counts = staged(rows.select("text").mapInArrow(_count, COUNT_SCHEMA).groupBy("word").agg(F.sum("n").alias("n")),
                     "word-counts")
     total = counts.where(F.col("word") != BEGIN).agg(F.sum("n")).first()[0] or 0
-    known = counts.where((F.col("n") >= total / frequent) | (F.col("word") == BEGIN)).toArrow().sort_by("word")
+    known = counts.where((F.col("n") >= _least_count(counts, frequent)) | (F.col("word") == BEGIN)).toArrow().sort_by("word")
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast([known.column(c).to_numpy().astype(np.int64) for c in range(2)])
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // part_words)
@@ -93,6 +92,17 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce("score", F.lit(0.0)).alias("log10_score"), (F.col("score") / F.col("n_words")).alias("mean_log10"))
 
 
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The smallest count that no more than ``most`` words reach."""
+    held, least = 0, None
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        held += words
+        if held > most:
+            break
+        least = n
+    return least if least is not None else 1 << 62
+
+
 def _short(hashes: np.ndarray) -> np.ndarray:
     return np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype(np.uint32)
 
