@@ -4,8 +4,9 @@ A set is kept as hashes in one global order, rarer shingles first. Two sets
 that reach the threshold share a shingle among their first ones (the prefix),
 so an index from prefix shingle to sets holds every pair that can link.
 
-Very similar sets are found first, through their first few shingles, and
-grouped. The full index then answers for a whole group at once: a list whose
+Very similar sets are found first and grouped: in the lists of their first few
+shingles each set is compared with one neighbour, in another random order per
+list, which soon links a large group. The full index then answers for a whole group at once: a list whose
 sets are all in one group is skipped, since their links are known to be there,
 and other lists are read in blocks by set size and position, leaving out sets
 that are too large or whose remaining shingles are too few. Only pairs of
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcube.llm.components import components
@@ -67,9 +68,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     unique = sets.join(chosen, "id").where(F.col("signature") == F.col("kind")).select(sets.columns)
     first = (_index(unique.withColumn("part", F.col("id")), percent, FIRST_TOKENS)
              .select(F.shiftright("entry", PLACE_BITS).alias("token"), "id"))
-    pivots = first.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-    close = _confirmed(first.join(pivots, "token").where("a < id").select("a", F.col("id").alias("b")).distinct(),
-                       sets, percent)
+    shuffled = Window.partitionBy("token").orderBy(F.xxhash64("id", "token"), "id")
+    neighbours = first.select("id", F.lag("id").over(shuffled).alias("other")).where("id <> other").select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    close = _confirmed(neighbours, sets, percent)
     parts = components(close).select(F.col("node").alias("id"), F.col("component").alias("part"))
     grouped = unique.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
     rest = _confirmed(_across_groups(_index(grouped, percent), percent).distinct(), sets, percent)
