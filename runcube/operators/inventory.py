@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from runcube.functions.text import gb_two_decimals
 
-# Run times are stored year-first or day-first.
+# Run times are stored in UTC, year-first or day-first.
 TIME_PATTERNS = ["yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy HH:mm:ss"]
 
 
 def _parse_time(t):
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in TIME_PATTERNS])
+    return F.coalesce(*[F.try_to_timestamp(F.concat(t, F.lit(" UTC")), F.lit(f"{p} z")) for p in TIME_PATTERNS])
 
 
 def version_report(manifest: DataFrame) -> DataFrame:
