@@ -32,7 +32,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Sp
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_PAIR = re.compile(f"[{_SPACES}][{_SPACES}]")
 SPACE_RUN = re.compile(f"([{_SPACES}]+(?=[{_SPACES}][^{_SPACES}])|[{_SPACES}][{_SPACES}]+\\Z)")
-CHUNK_CHARS = 8 << 20
+CHUNK_CHARS = 6 << 20
+DECODED_ROWS = 500
 
 
 def byte_letters() -> list[str]:
@@ -281,7 +282,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, tokens_col: str = "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _load(source.value)
-        for b in batches:
+        for b in (whole.slice(lo, DECODED_ROWS) for whole in batches for lo in range(0, whole.num_rows, DECODED_ROWS)):
             lists = b.column(b.schema.get_field_index(tokens_col))
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             texts = bpe.decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
