@@ -32,7 +32,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Sp
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_PAIR = re.compile(f"[{_SPACES}][{_SPACES}]")
 SPACE_RUN = re.compile(f"([{_SPACES}]+(?=[{_SPACES}][^{_SPACES}])|[{_SPACES}][{_SPACES}]+\\Z)")
-CHUNK_CHARS = 6 << 20
+CHUNK_CHARS = 4 << 20
+ENCODED_ROWS = 1500
 DECODED_ROWS = 500
 
 
@@ -261,7 +262,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _load(source.value)
-        for b in batches:
+        for b in (whole.slice(lo, ENCODED_ROWS) for whole in batches for lo in range(0, whole.num_rows, ENCODED_ROWS)):
             texts = b.column(1).to_pylist()
             for lo, hi in _chunks(texts):
                 tokens, counts = bpe.encode(texts[lo:hi])
