@@ -223,7 +223,7 @@ def refresh_metrics(spark: SparkSession, root: str, out: str | None = None, now:
     tag = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     plan.write.mode("overwrite").parquet(f"{out}/_plans/{tag}")
     plan = spark.read.parquet(f"{out}/_plans/{tag}")
-    sr.refresh_scopes(spark, plan.filter("is_stale"), subs, out, tag, now, buckets)
+    sr.refresh_scopes(spark, plan.filter("is_stale"), subs, out, f"{out}/_staging/{tag}", now, buckets)
     return plan
 
 
