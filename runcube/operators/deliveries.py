@@ -7,20 +7,36 @@ stopping the replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUTE_COLUMNS = ["object_key", "day", "hour", "delivery_id", "action", "reason", "repository", "sender", "ref",
                  "installation_id", "tag_name"]
+ROUTED_FIELDS = ("eventType string, body struct<deleted boolean, ref string, repository struct<full_name string>, "
+                 "sender struct<login string>, installation struct<id bigint>, release struct<tag_name string>>")
 
 
 def _get(v, path: str, kind: str = "string"):
     return F.try_variant_get(v, path, kind)
 
 
-def route_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Action per delivery: installation, branch deletion, release or tagged release."""
-    v = F.try_parse_json(F.col("content"))
+def _parsed(content: Column) -> Column:
+    """The whole text as one JSON value, null if it isn't one.
+
+    The parser stops after the first value, so the text must also be exactly
+    one element of an array. It refuses repeated keys too; such a delivery is
+    cut down to the fields read here, the last value of each key.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), content, F.lit(",0]"))) == 2
+    last_values = F.from_json(content, ROUTED_FIELDS, {"allowSingleQuotes": "false"})
+    repeated = F.when(last_values["eventType"].isNotNull(), F.try_parse_json(F.to_json(last_values)))
+    return F.when(whole, F.coalesce(F.try_parse_json(content), repeated))
+
+
+def route_deliveries(deliveries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Action per delivery: installation, branch deletion, release or tagged
+    release. Columns named in ``carry`` are kept beside the routed ones."""
+    v = _parsed(F.col("content"))
     event = _get(v, "$.eventType")
     body = F.try_variant_get(v, "$.body", "variant")
     body_missing = body.isNull() | F.is_variant_null(body)
@@ -36,7 +52,7 @@ def route_deliveries(deliveries: DataFrame) -> DataFrame:
               .when(event == "push", F.lit("release"))
               .when(event == "release", F.lit("tagged_release")))
     rows = deliveries.select("object_key", "day", "hour", F.get(F.split("object_key", "/"), 2).alias("delivery_id"),
-                             v.alias("_v"), reason.alias("reason"), action.alias("_action"))
+                             v.alias("_v"), reason.alias("reason"), action.alias("_action"), *carry)
     ok = F.col("reason").isNull()
     v = F.col("_v")
     return rows.select(
@@ -45,7 +61,27 @@ def route_deliveries(deliveries: DataFrame) -> DataFrame:
         F.when(ok, _get(v, "$.body.sender.login")).alias("sender"),
         F.when(ok, _get(v, "$.body.ref")).alias("ref"),
         F.when(ok, _get(v, "$.body.installation.id", "bigint")).alias("installation_id"),
-        F.when(ok, _get(v, "$.body.release.tag_name")).alias("tag_name"))
+        F.when(ok, _get(v, "$.body.release.tag_name")).alias("tag_name"), *carry)
+
+
+def catalog_effects(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What a replay of ``deliveries`` leaves of each catalog version they concern.
+
+    The newest delivery of a repository's branch or tag decides: a deletion
+    removes its catalog versions, anything else refreshes them. Deliveries are
+    reduced to one row per branch or tag before they meet the catalog.
+    """
+    routed = route_deliveries(deliveries, carry=("last_modified",)).filter(
+        F.col("action").isin("release", "branch_deletion", "tagged_release"))
+    version = F.when(F.col("action") == "tagged_release", F.col("tag_name")).otherwise(
+        F.regexp_replace("ref", r"\Arefs/(heads|tags)/", ""))
+    newest = routed.groupBy(F.concat(F.lit("github.com/"), F.col("repository")).alias("repo_path"),
+                            version.alias("version")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max(F.struct("last_modified", "object_key", "action")).alias("_last"))
+    return catalog.join(newest, ["repo_path", "version"]).select(
+        "catalog_id", "trs_id", "version", "published", "deliveries", F.col("_last.action").alias("last_action"),
+        F.col("_last.object_key").alias("last_key"), F.col("_last.last_modified").alias("last_modified"),
+        F.when(F.col("_last.action") == "branch_deletion", F.lit("remove")).otherwise(F.lit("refresh")).alias("effect"))
 
 
 def select_archive(deliveries: DataFrame, day: str | None = None, hour: str | None = None,

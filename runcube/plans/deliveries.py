@@ -23,5 +23,10 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return dv.duplicate_deliveries(read_table(spark, root, "deliveries"))
 
 
+def catalog_replay_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog versions that a replay of the whole delivery archive would refresh or remove."""
+    return dv.catalog_effects(read_table(spark, root, "deliveries"), read_table(spark, root, "workflow_catalog"))
+
+
 def delivery_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     return dv.hourly_volume(route_deliveries(spark, root))

@@ -91,6 +91,10 @@ def test_delivery_routing_odd_payloads(spark):
         ("d/1/h", '{"eventType":"push"}'),
         ("d/1/i", '{"eventType":"push","body":{"deleted":tr'),
         ("d/1/j", '{"eventType":"release","body":null}'),
+        ("d/1/k", '{"eventType":"release","body":{}} trailing'),
+        ("d/1/l", '{"eventType":"release","body":{}}{"a":1}'),
+        ("d/1/m", '{"eventType":"release","body":{}},{"a":1}'),
+        ("d/1/n", '{"eventType":"push","eventType":"release","body":{"release":{"tag_name":"v1","tag_name":"v2"}}}'),
     ]
     df = spark.createDataFrame(rows, "object_key string, content string").select(
         "object_key", F.lit("d").alias("day"), F.lit("1").alias("hour"), "content")
@@ -102,7 +106,8 @@ def test_delivery_routing_odd_payloads(spark):
     assert (got["d/1/f"].action, got["d/1/f"].installation_id) == ("installation", 42)
     assert got["d/1/g"].reason == "unsupported_event"
     assert got["d/1/h"].reason == "missing_field" and got["d/1/j"].reason == "missing_field"
-    assert got["d/1/i"].reason == "bad_json"
+    assert {got[f"d/1/{k}"].reason for k in "iklm"} == {"bad_json"}
+    assert (got["d/1/n"].action, got["d/1/n"].tag_name) == ("tagged_release", "v2")
     assert all(got[k].delivery_id == k[-1] for k in got)
 
 
