@@ -4,9 +4,10 @@ A set is kept as hashes in one global order, rarer shingles first. Two sets
 that reach the threshold share a shingle among their first ones (the prefix),
 so an index from prefix shingle to sets holds every pair that can link.
 
-Very similar sets are found first and grouped: in the lists of their first few
-shingles each set is compared with one neighbour, in another random order per
-list, which soon links a large group. The full index then answers for a whole group at once: a list whose
+Very similar sets are found first and grouped: they share most of their
+smallest hashes, so in the list of each of these a set is compared with one
+neighbour, in another random order per list, which soon links a large group.
+Long lists are cut into random pieces. The full index then answers for a whole group at once: a list whose
 sets are all in one group is skipped, since their links are known to be there,
 and other lists are read in blocks by set size and position, leaving out sets
 that are too large or whose remaining shingles are too few. Only pairs of
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from runcube.llm.components import components
 from runcube.llm.staging import batch, staged
-from runcube.llm.words import hashed_words, shingle_rows
+from runcube.llm.words import hashed_words, mix, shingle_rows
 from runcube.session import run_dir
 
 SET_SCHEMA = "id long, size int, signature binary, tokens binary"
@@ -34,7 +35,9 @@ INDEX_SCHEMA = "entry long, id long, part long, size int"
 PLACE_BITS = 20
 PAIR_SCHEMA = "a long, b long"
 TOKEN_BYTES = 5
-FIRST_TOKENS = 4
+SKETCH_SCHEMA = "token long, piece long, id long"
+SKETCH_TOKENS = 8
+PIECE_ROWS = 512
 COMMON_SAMPLE = 16
 COMMON_LIMIT = 1 << 18
 
@@ -62,14 +65,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows sharing an id and a text are one text. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = _stored_by_id(_sets(rows, words))
+    common, times = _common_shingles(rows, words)
+    sets = _stored_by_id(_sets(rows, words, common))
     kinds = staged(sets.where("size > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("id")), "kinds")
     chosen = kinds.withColumnRenamed("signature", "kind")
     unique = sets.join(chosen, "id").where(F.col("signature") == F.col("kind")).select(sets.columns)
-    first = (_index(unique.withColumn("part", F.col("id")), percent, FIRST_TOKENS)
-             .select(F.shiftright("entry", PLACE_BITS).alias("token"), "id"))
-    shuffled = Window.partitionBy("token").orderBy(F.xxhash64("id", "token"), "id")
-    neighbours = first.select("id", F.lag("id").over(shuffled).alias("other")).where("id <> other").select(
+    shuffled = Window.partitionBy("token", "piece").orderBy(F.xxhash64("id", "token"), "id")
+    neighbours = _sketch(unique, common, times).select("id", F.lag("id").over(shuffled).alias("other")).where("id <> other").select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     close = _confirmed(neighbours, sets, percent)
     parts = components(close).select(F.col("node").alias("id"), F.col("component").alias("part"))
@@ -106,8 +108,8 @@ def _distinct(texts: pa.Array, words: int, common: np.ndarray) -> Iterator[tuple
         yield chunk.first_row, chunk.rows, np.searchsorted(rows, np.arange(chunk.rows + 1)), found
 
 
-def _sets(rows: DataFrame, words: int) -> DataFrame:
-    common = rows.sparkSession.sparkContext.broadcast(_common_shingles(rows, words))
+def _sets(rows: DataFrame, words: int, common: np.ndarray) -> DataFrame:
+    common = rows.sparkSession.sparkContext.broadcast(common)
     schema = SET_SCHEMA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +123,8 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def _common_shingles(rows: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of shingles that several of one in ``COMMON_SAMPLE`` documents share.
+def _common_shingles(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles that several of one in ``COMMON_SAMPLE`` documents share, and how many do.
 
     They only come last in the global order, which keeps index lists short; any
     choice gives the same groups. At most ``COMMON_LIMIT`` are taken.
@@ -136,12 +138,40 @@ def _common_shingles(rows: DataFrame, words: int) -> np.ndarray:
 
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(COMMON_SAMPLE)) == 0).select("text")
     shared = (sample.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).where("n >= 3")
-              .orderBy(F.desc("n"), "token").limit(COMMON_LIMIT).select("token").toArrow())
-    return np.sort(shared.column(0).to_numpy().astype(np.int64).view(np.uint64))
+              .orderBy(F.desc("n"), "token").limit(COMMON_LIMIT).toArrow())
+    tokens, times = shared.column(0).to_numpy().astype(np.int64).view(np.uint64), shared.column(1).to_numpy()
+    order = np.argsort(tokens)
+    return tokens[order], times[order]
 
 
-def _index(sets: DataFrame, percent: int, most: int | None = None) -> DataFrame:
-    """One row per prefix shingle of each set; of the first ``most`` of them if given.
+def _sketch(sets: DataFrame, common: np.ndarray, times: np.ndarray) -> DataFrame:
+    """The ``SKETCH_TOKENS`` smallest hashes of each set.
+
+    ``piece`` deals the sets of a common hash at random to pieces of about ``PIECE_ROWS``.
+    """
+    sent = sets.sparkSession.sparkContext.broadcast(
+        ((common >> np.uint64(24)).astype(np.int64), 1 + times * COMMON_SAMPLE // PIECE_ROWS))
+    schema = SKETCH_SCHEMA
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, pieces = sent.value
+        for b in batches:
+            if not b.num_rows:
+                continue
+            least = [np.sort(unpack(t.as_buffer()))[:SKETCH_TOKENS] for t in b.column(1)]
+            tokens, ids = np.concatenate(least), np.repeat(b.column(0).to_numpy(), [len(x) for x in least])
+            piece = np.zeros(len(tokens), dtype=np.int64)
+            if len(names):
+                at = np.minimum(np.searchsorted(names, tokens), len(names) - 1)
+                own = np.where(names[at] == tokens, pieces[at], 1).astype(np.uint64)
+                piece = (mix(ids.view(np.uint64) ^ mix(tokens)) % own).astype(np.int64)
+            yield batch(schema, tokens, piece, ids)
+
+    return sets.select("id", "tokens").mapInArrow(run, schema)
+
+
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """One row per prefix shingle of each set.
 
     ``entry`` holds the shingle and, in its lower bits, the place in the set.
     """
@@ -151,8 +181,6 @@ def _index(sets: DataFrame, percent: int, most: int | None = None) -> DataFrame:
         for b in batches:
             ids, parts, sizes = (b.column(k).to_numpy() for k in range(3))
             lengths = sizes - (percent * sizes.astype(np.int64) + 99) // 100 + 1
-            if most:
-                lengths = np.minimum(lengths, most)
             if not len(ids):
                 continue
             tokens = np.concatenate([unpack(t.as_buffer(), n) for t, n in zip(b.column(3), lengths, strict=True)])
