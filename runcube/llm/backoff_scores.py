@@ -2,8 +2,9 @@
 
 The model is its count tables. Word counts are one table; word pairs are
 partitioned by the hash of their second word, with frequent words split over
-all partitions by the whole pair. Each partition counts its pairs and joins the
-counts to the pairs of every text. Where the first word's count isn't at hand
+all partitions by the whole pair. Each partition counts its pairs, a part at a
+time, joins the counts to the pairs of every text and adds up each text's
+scores before they leave the task. Where the first word's count isn't at hand
 there, a second join adds it, and the parts are summed per document.
 
 A pair that occurs elsewhere too scores (count - 1) / (count of its first word
@@ -29,6 +30,7 @@ PAIR_SCHEMA = "part int, ids binary, firsts binary, seconds binary"
 SCORE_SCHEMA = "id long, word long, n long, score double"
 BEGIN = 0
 SLICE_ROWS = 2000
+HELD_SUMS = 1 << 20
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", factor: float = 0.4,
@@ -48,7 +50,8 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = counts.where((F.col("n") >= _least_count(counts, frequent)) | (F.col("word") == BEGIN)).toArrow().sort_by("word")
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast([known.column(c).to_numpy().astype(np.int64) for c in range(2)])
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // part_words)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(4 * tasks, total // part_words)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (whole.slice(lo, SLICE_ROWS) for whole in batches for lo in range(0, whole.num_rows, SLICE_ROWS)):
@@ -71,18 +74,17 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                                                for x in (own, first, second)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-        for b in batches:
-            for part, *data in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                if part != current and held:
-                    yield _score(held, *sent.value, total, factor)
-                    held = []
-                current = part
-                held.append(data)
-        if held:
-            yield _score(held, *sent.value, total, factor)
-
-    scored = rows.mapInArrow(pairs, PAIR_SCHEMA).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(
+        sums = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        for held in _parts(batches):
+            own, later = _score(held, *sent.value, total, factor)
+            sums = _added(sums, own)
+            yield batch(SCORE_SCHEMA, *later, np.zeros(len(later[0])))
+            if len(sums[0]) > HELD_SUMS:
+                yield batch(SCORE_SCHEMA, sums[0], -1 - np.abs(sums[0]), *sums[1:])
+                sums = [x[:0] for x in sums]
+        yield batch(SCORE_SCHEMA, sums[0], -1 - np.abs(sums[0]), *sums[1:])
+
+    scored = rows.mapInArrow(pairs, PAIR_SCHEMA).repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(
         score, SCORE_SCHEMA)
     later = F.when(F.col("word") >= 0, -F.col("n") * F.log10(F.col("count") - 1)).otherwise(0.0)
     sums = (scored.join(counts.withColumnRenamed("n", "count"), "word", "left").groupBy("id")
@@ -123,7 +125,29 @@ def _known(words: np.ndarray, names: np.ndarray, counts: np.ndarray) -> np.ndarr
     return np.where(names[at] == words, counts[at], -1)
 
 
-def _score(held: list, names: np.ndarray, counts: np.ndarray, total: int, factor: float) -> pa.RecordBatch:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The slices of each part, which lie next to each other."""
+    current, held = None, []
+    for b in batches:
+        for part, *data in zip(*(c.to_pylist() for c in b.columns), strict=True):
+            if part != current and held:
+                yield held
+                held = []
+            current = part
+            held.append(data)
+    if held:
+        yield held
+
+
+def _added(*sums: list[np.ndarray]) -> list[np.ndarray]:
+    """Word counts and scores per id, added up over several lists of them."""
+    ids, words, scores = (np.concatenate(x) for x in zip(*sums, strict=True))
+    names, place = np.unique(ids, return_inverse=True)
+    return [names, np.bincount(place, words, len(names)).astype(np.int64), np.bincount(place, scores, len(names))]
+
+
+def _score(held: list, names: np.ndarray, counts: np.ndarray, total: int, factor: float) -> tuple[list, list]:
+    """(ids, words, scores) of one part, and (ids, first words, pairs) whose first word's count is yet to be divided by."""
     ids, first, second = (np.frombuffer(b"".join(x), kind) for x, kind in
                           zip(zip(*held, strict=True), (np.int64, np.uint32, np.uint32), strict=True))
     _, same, times = np.unique(first.astype(np.uint64) << np.uint64(32) | second, return_inverse=True, return_counts=True)
@@ -136,6 +160,4 @@ def _score(held: list, names: np.ndarray, counts: np.ndarray, total: int, factor
     docs, place = np.unique(ids, return_inverse=True)
     open_pairs = np.flatnonzero(seen & (before < 0))
     keys, n = np.unique(np.stack([ids[open_pairs], first[open_pairs].astype(np.int64)]), axis=1, return_counts=True)
-    return batch(SCORE_SCHEMA, np.append(docs, keys[0]), np.append(-1 - np.abs(docs), keys[1]),
-                 np.append(np.bincount(place, minlength=len(docs)), n),
-                 np.append(np.bincount(place, score, len(docs)), np.zeros(len(n))))
+    return [docs, np.bincount(place, minlength=len(docs)), np.bincount(place, score, len(docs))], [*keys, n]
