@@ -4,8 +4,9 @@ The model is its count tables. Word counts are one table; word pairs are
 partitioned by the hash of their second word, with frequent words split over
 all partitions by the whole pair. Each partition counts its pairs, a part at a
 time, joins the counts to the pairs of every text and adds up each text's
-scores before they leave the task. Where the first word's count isn't at hand
-there, a second join adds it, and the parts are summed per document.
+scores before they leave the task, packed by blocks of texts. Where the first
+word's count isn't at hand there, a second join adds it. Each block then sums
+its texts' parts.
 
 A pair that occurs elsewhere too scores (count - 1) / (count of its first word
 - 1), so that a text never vouches for itself; other pairs back off to the
@@ -27,7 +28,8 @@ from runcube.llm.words import hashed_words, mix
 
 COUNT_SCHEMA = "word long, n long"
 PAIR_SCHEMA = "part int, ids binary, firsts binary, seconds binary"
-SCORE_SCHEMA = "id long, word long, n long, score double"
+SCORE_SCHEMA = "block int, id long, word long, n long, ids binary, words binary, scores binary"
+SUM_SCHEMA = "id long, n_words long, score double"
 BEGIN = 0
 SLICE_ROWS = 2000
 HELD_SUMS = 1 << 20
@@ -74,21 +76,31 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                                                for x in (own, first, second)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        sums = _NO_SUMS
         for held in _parts(batches):
-            own, later = _score(held, *sent.value, total, factor)
+            own, (ids, words, n) = _score(held, *sent.value, total, factor)
             sums = _added(sums, own)
-            yield batch(SCORE_SCHEMA, *later, np.zeros(len(later[0])))
+            none = [None] * len(ids)
+            yield batch(SCORE_SCHEMA, _block(ids, tasks), ids, words, n, none, none, none)
             if len(sums[0]) > HELD_SUMS:
-                yield batch(SCORE_SCHEMA, sums[0], -1 - np.abs(sums[0]), *sums[1:])
-                sums = [x[:0] for x in sums]
-        yield batch(SCORE_SCHEMA, sums[0], -1 - np.abs(sums[0]), *sums[1:])
+                yield _packed(sums, tasks)
+                sums = _NO_SUMS
+        yield _packed(sums, tasks)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _NO_SUMS
+        for b in batches:
+            late = b.filter(b.column(1).is_valid())
+            sums = _added(sums, [late.column(1).to_numpy(), np.zeros(late.num_rows, np.int64), late.column(2).to_numpy()],
+                          *([np.frombuffer(x, kind) for x, kind in zip(packed, _SUM_TYPES, strict=True)]
+                            for packed in zip(*(b.column(c).drop_null().to_pylist() for c in (3, 4, 5)), strict=True)))
+        yield batch(SUM_SCHEMA, *sums)
 
     scored = rows.mapInArrow(pairs, PAIR_SCHEMA).repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(
         score, SCORE_SCHEMA)
-    later = F.when(F.col("word") >= 0, -F.col("n") * F.log10(F.col("count") - 1)).otherwise(0.0)
-    sums = (scored.join(counts.withColumnRenamed("n", "count"), "word", "left").groupBy("id")
-            .agg(F.sum(F.when(F.col("word") < 0, F.col("n"))).alias("n_words"), F.sum(F.col("score") + later).alias("score")))
+    sums = (scored.join(counts.withColumnRenamed("n", "count"), "word", "left")
+            .select("block", "id", (-F.col("n") * F.log10(F.col("count") - 1)).alias("score"), "ids", "words", "scores")
+            .repartition(tasks, "block").mapInArrow(add, SUM_SCHEMA))
     return rows.select("id").distinct().join(sums, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"),
         F.coalesce("score", F.lit(0.0)).alias("log10_score"), (F.col("score") / F.col("n_words")).alias("mean_log10"))
@@ -139,6 +151,24 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield held
 
 
+_SUM_TYPES = (np.int64, np.int64, np.float64)
+_NO_SUMS = [np.zeros(0, kind) for kind in _SUM_TYPES]
+
+
+def _block(ids: np.ndarray, blocks: int) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+
+
+def _packed(sums: list[np.ndarray], blocks: int) -> pa.RecordBatch:
+    """One row per block of texts; a negative word finds no count in the join."""
+    block = _block(sums[0], blocks)
+    order = np.argsort(block, kind="stable")
+    names, starts = np.unique(block[order], return_index=True)
+    slices = [order[x:y] for x, y in zip(starts, [*starts[1:], len(order)], strict=True)]
+    return batch(SCORE_SCHEMA, names, [None] * len(names), -1 - names.astype(np.int64), [0] * len(names),
+                 *([x[s].tobytes() for s in slices] for x in sums))
+
+
 def _added(*sums: list[np.ndarray]) -> list[np.ndarray]:
     """Word counts and scores per id, added up over several lists of them."""
     ids, words, scores = (np.concatenate(x) for x in zip(*sums, strict=True))
