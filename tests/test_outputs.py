@@ -44,6 +44,17 @@ def test_feed_ingest_writes_one_submission_per_accepted_line(spark, scratch):
     assert csv_rows(spark, f"{out}/rejected").count() == totals[1]
 
 
+def test_feed_validations_join_the_lake_or_are_rejected_with_a_reason(spark, scratch):
+    out, folder = f"{scratch}/feed-metrics", data_dir("odd")
+    rates = ingest.validation_feed_to_metrics(spark, folder, out=out)
+    assert rates.filter("runs > runs_before").count() > 0
+    lake, lines = spark.read.parquet(f"{out}/lake"), spark.read.parquet(f"{folder}/validation_lines.parquet")
+    rejected = csv_rows(spark, f"{out}/rejected")
+    assert lake.count() + rejected.count() == lines.count() and rejected.filter("reason is null").count() == 0
+    oldest = lake.agg(F.min("file_time")).first()[0]
+    assert oldest > spark.read.parquet(f"{folder}/submissions.parquet").agg(F.max("file_time")).first()[0]
+
+
 def test_test_run_records_become_one_submission_each(spark, scratch):
     out = f"{scratch}/runs"
     records = testruns.record_test_runs(spark, data_dir("sf0.001"), out=out)
