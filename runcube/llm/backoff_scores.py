@@ -164,7 +164,8 @@ def _packed(sums: list[np.ndarray], blocks: int) -> pa.RecordBatch:
     block = _block(sums[0], blocks)
     order = np.argsort(block, kind="stable")
     names, starts = np.unique(block[order], return_index=True)
-    slices = [order[x:y] for x, y in zip(starts, [*starts[1:], len(order)], strict=True)]
+    cuts = [*starts, len(order)]
+    slices = [order[x:y] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
     return batch(SCORE_SCHEMA, names, [None] * len(names), -1 - names.astype(np.int64), [0] * len(names),
                  *([x[s].tobytes() for s in slices] for x in sums))
 
