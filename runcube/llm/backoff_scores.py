@@ -16,6 +16,7 @@ second word's share of all words, times a factor. Words are told apart by
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,8 +93,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for b in batches:
             late = b.filter(b.column(1).is_valid())
             sums = _added(sums, [late.column(1).to_numpy(), np.zeros(late.num_rows, np.int64), late.column(2).to_numpy()],
-                          *([np.frombuffer(x, kind) for x, kind in zip(packed, _SUM_TYPES, strict=True)]
-                            for packed in zip(*(b.column(c).drop_null().to_pylist() for c in (3, 4, 5)), strict=True)))
+                          *(_unpacked(packed) for packed in zip(*(b.column(c).drop_null().to_pylist() for c in (3, 4, 5)), strict=True)))
         yield batch(SUM_SCHEMA, *sums)
 
     scored = rows.mapInArrow(pairs, PAIR_SCHEMA).repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(
@@ -167,7 +167,13 @@ def _packed(sums: list[np.ndarray], blocks: int) -> pa.RecordBatch:
     cuts = [*starts, len(order)]
     slices = [order[x:y] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
     return batch(SCORE_SCHEMA, names, [None] * len(names), -1 - names.astype(np.int64), [0] * len(names),
-                 *([x[s].tobytes() for s in slices] for x in sums))
+                 [zlib.compress(np.diff(sums[0][s], prepend=0).tobytes(), 1) for s in slices],
+                 *([zlib.compress(x[s].tobytes(), 1) for s in slices] for x in sums[1:]))
+
+
+def _unpacked(columns: tuple[bytes, ...]) -> list[np.ndarray]:
+    steps, words, scores = (np.frombuffer(zlib.decompress(x), kind) for x, kind in zip(columns, _SUM_TYPES, strict=True))
+    return [np.cumsum(steps), words, scores]
 
 
 def _added(*sums: list[np.ndarray]) -> list[np.ndarray]:
