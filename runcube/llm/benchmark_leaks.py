@@ -114,7 +114,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        wanted = _directions(own, basis.value)
+        wanted = _directions(np.concatenate(own.words), np.array([len(w) for w in own.words]), own.weights, basis.value)
         for b in batches:
             for lo in range(0, b.num_rows, 1000):
                 yield _leaks(b.slice(lo, 1000), own, wanted, basis.value, min_cosine, min_matched)
@@ -194,9 +194,9 @@ def _project(words: np.ndarray, sizes: np.ndarray, weights: np.ndarray, onto: np
     return sums[:-1], entries
 
 
-def _directions(items: Items, basis: np.ndarray) -> np.ndarray:
-    """Each item's direction in the latent space, of length one."""
-    found = _project(np.concatenate(items.words), np.array([len(w) for w in items.words]), items.weights, basis)[0]
+def _directions(words: np.ndarray, sizes: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Each row's direction in the latent space, of length one: its length there shrinks as the benchmark grows."""
+    found = _project(words, sizes, weights, basis)[0]
     return found / np.maximum(np.sqrt((found ** 2).sum(axis=1, keepdims=True)), 1e-12)
 
 
@@ -256,7 +256,7 @@ def _leaks(b: pa.RecordBatch, items: Items, wanted: np.ndarray, basis: np.ndarra
            min_matched: float) -> pa.RecordBatch:
     sizes = b.column(2).value_lengths().to_numpy().astype(np.int64)
     words = b.column(2).flatten().to_numpy().astype(np.int64)
-    cosine = _project(words, sizes, items.weights, basis)[0] @ wanted.T
+    cosine = _directions(words, sizes, items.weights, basis) @ wanted.T
     ends, found = np.cumsum(sizes), []
     for i, j in zip(*np.nonzero(cosine >= min_cosine), strict=True):
         passage, item = words[ends[i] - sizes[i]:ends[i]], items.words[j]

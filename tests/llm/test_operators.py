@@ -133,6 +133,16 @@ def test_benchmark_items_are_found_also_rephrased(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(50, 0), (51, 1)}
 
 
+def test_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(4)
+    items = [(k, " ".join(f"w{rng.randrange(8000)}" for _ in range(6))) for k in range(6000)]
+    docs = [(k, " ".join([*(f"w{rng.randrange(8000)}" for _ in range(60)), items[50 * k][1],
+                          *(f"w{rng.randrange(8000)}" for _ in range(60))])) for k in range(100)]
+    got = benchmark_leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} >= {(k, 50 * k) for k in range(100)}
+
+
 def test_quality_rules_hold_on_unseen_texts(spark):
     rng = random.Random(1)
     texts = [(i, sentence(rng, 50) if i % 3 else "!! ".join(rng.choice(WORDS).upper() for _ in range(50)))
