@@ -1,17 +1,21 @@
 """How likely each text is to a language model of the whole corpus (stupid backoff).
 
-The model is its count tables. Word counts are one table; word pairs are
-partitioned by the hash of their second word, with frequent words split over
-all partitions by the whole pair. Each partition counts its pairs, a part at a
-time, joins the counts to the pairs of every text and adds up each text's
-scores before they leave the task, packed by blocks of texts. Where the first
-word's count isn't at hand there, a second join adds it. Each block then sums
-its texts' parts.
-
-A pair that occurs elsewhere too scores (count - 1) / (count of its first word
-- 1), so that a text never vouches for itself; other pairs back off to the
-second word's share of all words, times a factor. Words are told apart by
-32-bit hashes.
+A run of words, ``order`` long at most, that occurs elsewhere too scores
+(count - 1) / (count of the run without its last word - 1), so that a text
+never vouches for itself. Other runs back off to the run without their first
+word, times a factor, and at last to the last word's share of all words.
+
+Each word travels with the words before it to the part of the word just before
+it, where all runs through that word and their beginnings are counted. Frequent
+words are split: their parts go by the two words before, which is enough for
+runs of three words and more. For shorter runs the word then travels a second
+time, by its pair with the word before, or by itself where its count isn't at
+hand. Both parts see whether a longer run occurs elsewhere, so exactly one of
+them scores the word. Scores are added up by text before they leave the task,
+packed by blocks of texts; each block then sums its texts' parts.
+
+Words with counts at hand travel as their number among these, the most frequent
+first, others as 63-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,26 +29,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runcube.llm.staging import batch, staged
-from runcube.llm.words import hashed_words, mix
+from runcube.llm.words import hashed_words, mix, ranges
 
 COUNT_SCHEMA = "word long, n long"
-PAIR_SCHEMA = "part int, ids binary, firsts binary, seconds binary"
-SCORE_SCHEMA = "block int, id long, word long, n long, ids binary, words binary, scores binary"
+RUN_SCHEMA = "part int, n int, runs binary"
+SCORE_SCHEMA = "block int, ids binary, words binary, scores binary"
 SUM_SCHEMA = "id long, n_words long, score double"
 BEGIN = 0
+OUTSIDE = np.uint64(1 << 62)
+RARE = np.uint64(1 << 63)
 SLICE_ROWS = 2000
 HELD_SUMS = 1 << 20
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", factor: float = 0.4,
-                   frequent: int = 1 << 20, part_words: int = 1_000_000) -> DataFrame:
+                   frequent: int = 1 << 20, part_words: int = 1_000_000, order: int = 3) -> DataFrame:
     """One row per id: ``id_col``, ``n_words``, ``log10_score`` and ``mean_log10`` (per word).
 
-    The first word of a text follows a mark that begins every text. Texts
-    without words score 0, with a null mean. Rows without an id are ignored,
-    rows sharing an id are summed. The counts of the most frequent words,
-    ``frequent`` at most, are sent to every executor.
+    The first word of a text follows a mark that begins every text; no run
+    reaches beyond it. Texts without words score 0, with a null mean. Rows
+    without an id are ignored, rows sharing an id are summed. The counts of the
+    most frequent words, ``frequent`` at most, are sent to every executor.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     counts = staged(rows.select("text").mapInArrow(_count, COUNT_SCHEMA).groupBy("word").agg(F.sum("n").alias("n")),
@@ -52,37 +60,41 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = counts.where(F.col("word") != BEGIN).agg(F.sum("n")).first()[0] or 0
     known = counts.where((F.col("n") >= _least_count(counts, frequent)) | (F.col("word") == BEGIN)).toArrow().sort_by("word")
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast([known.column(c).to_numpy().astype(np.int64) for c in range(2)])
+    sent = spark.sparkContext.broadcast(_numbered(*(known.column(c).to_numpy().astype(np.int64) for c in range(2))))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(4 * tasks, total // part_words)
+    most = part_words // 8
+    width = max(order, 3)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, numbers, times = sent.value
         for b in (whole.slice(lo, SLICE_ROWS) for whole in batches for lo in range(0, whole.num_rows, SLICE_ROWS)):
             ids, found = b.column(0).to_numpy(), []
             for w in hashed_words(b.column(1)):
-                words = _short(w.hashes)
-                before = np.append(np.uint32(BEGIN), words[:-1])[:len(words)]
-                before[w.bounds[:-1][np.diff(w.bounds) > 0]] = BEGIN
-                found.append((ids[w.first_row + w.row_of_word()], before, words))
+                row, words = _runs(_numbers(_wide(w.hashes), names, numbers), w.bounds, width)
+                found.append((ids[w.first_row + row], words))
             if not found:
                 continue
-            own, first, second = (np.concatenate(x) for x in zip(*found, strict=True))
-            hot = _known(second, *sent.value) >= 0
-            part = mix(second + np.where(hot, first.astype(np.uint64) << np.uint64(32), 0).astype(np.uint64)) % np.uint64(parts)
-            order = np.argsort(part.astype(np.int32), kind="stable")
-            names, starts = np.unique(part[order], return_index=True)
-            cuts = [*starts.tolist(), len(order)]
-            slices = [order[x:y] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield batch(PAIR_SCHEMA, names.astype(np.int32), *([x[s].tobytes() for s in slices]
-                                                               for x in (own, first, second)))
+            own, words = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
+            before, last = words[-2], words[-1]
+            split, rare = _split(before, times, most), last >= RARE
+            first = np.flatnonzero(before != BEGIN)
+            second = np.flatnonzero((last != OUTSIDE) & (split | rare))
+            part = np.concatenate([
+                mix(before + np.where(split, mix(words[-3] + np.uint64(1)), np.uint64(0)))[first] % np.uint64(parts),
+                mix(last + np.where(rare, np.uint64(0), mix(before + np.uint64(1))))[second] % np.uint64(parts) + np.uint64(parts),
+            ]).astype(np.int32)
+            by_part = np.argsort(part, kind="stable")
+            place = np.concatenate([first, second])[by_part]
+            found_parts, starts = np.unique(part[by_part], return_index=True)
+            cuts, sent_runs = [*starts.tolist(), len(place)], np.vstack([own.view(np.uint64), words])[:, place]
+            yield batch(RUN_SCHEMA, found_parts, np.diff(cuts),
+                        [_squeezed(sent_runs[:, x:y]) for x, y in zip(cuts[:-1], cuts[1:], strict=True)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _NO_SUMS
-        for held in _parts(batches):
-            own, (ids, words, n) = _score(held, *sent.value, total, factor)
-            sums = _added(sums, own)
-            none = [None] * len(ids)
-            yield batch(SCORE_SCHEMA, _block(ids, tasks), ids, words, n, none, none, none)
+        for part, held in _parts(batches):
+            sums = _added(sums, _score(held, part >= parts, sent.value[2], most, total, factor, order))
             if len(sums[0]) > HELD_SUMS:
                 yield _packed(sums, tasks)
                 sums = _NO_SUMS
@@ -91,16 +103,11 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _NO_SUMS
         for b in batches:
-            late = b.filter(b.column(1).is_valid())
-            sums = _added(sums, [late.column(1).to_numpy(), np.zeros(late.num_rows, np.int64), late.column(2).to_numpy()],
-                          *(_unpacked(packed) for packed in zip(*(b.column(c).drop_null().to_pylist() for c in (3, 4, 5)), strict=True)))
+            sums = _added(sums, *(_unpacked(packed) for packed in zip(*(b.column(c).to_pylist() for c in (1, 2, 3)), strict=True)))
         yield batch(SUM_SCHEMA, *sums)
 
-    scored = rows.mapInArrow(pairs, PAIR_SCHEMA).repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(
-        score, SCORE_SCHEMA)
-    sums = (scored.join(counts.withColumnRenamed("n", "count"), "word", "left")
-            .select("block", "id", (-F.col("n") * F.log10(F.col("count") - 1)).alias("score"), "ids", "words", "scores")
-            .repartition(tasks, "block").mapInArrow(add, SUM_SCHEMA))
+    sums = (rows.mapInArrow(runs, RUN_SCHEMA).repartition(tasks, "part").sortWithinPartitions("part")
+            .mapInArrow(score, SCORE_SCHEMA).repartition(tasks, "block").mapInArrow(add, SUM_SCHEMA))
     return rows.select("id").distinct().join(sums, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"),
         F.coalesce("score", F.lit(0.0)).alias("log10_score"), (F.col("score") / F.col("n_words")).alias("mean_log10"))
@@ -117,38 +124,81 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least if least is not None else 1 << 62
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+def _wide(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> np.uint64(1), np.uint64(1)).astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         found, texts = [], 0
         for w in hashed_words(b.column(0)):
-            found.append(_short(w.hashes))
+            found.append(_wide(w.hashes))
             texts += int((np.diff(w.bounds) > 0).sum())
-        words, times = np.unique(np.concatenate([np.zeros(0, np.uint32), *found]), return_counts=True)
-        yield batch(COUNT_SCHEMA, np.append(words.astype(np.int64), BEGIN), np.append(times, texts))
+        words, times = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        yield batch(COUNT_SCHEMA, np.append(words, BEGIN), np.append(times, texts))
 
 
-def _known(words: np.ndarray, names: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Count of each word where it was sent along, else -1."""
+def _numbered(names: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted words, the number of each, and the counts by number; ``BEGIN`` keeps its own, then the most frequent come first."""
+    by_count = np.lexsort((-times, names != BEGIN))
+    numbers = np.empty(len(names), np.uint64)
+    numbers[by_count] = np.arange(len(names), dtype=np.uint64)
+    return names, numbers, times[by_count]
+
+
+def _numbers(words: np.ndarray, names: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Number of each word among those sent along; others keep their hash, marked as rare."""
     at = np.minimum(np.searchsorted(names, words), len(names) - 1)
-    return np.where(names[at] == words, counts[at], -1)
+    return np.where(names[at] == words, numbers[at], words.astype(np.uint64) | RARE)
+
+
+def _runs(numbers: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row of each word, and the word with those before it, one array per place; each text's end counts as a word too."""
+    sizes = np.diff(bounds)
+    full = np.flatnonzero(sizes)
+    begins = bounds[full] + np.arange(len(full)) * width + width - 1
+    line = np.full(len(numbers) + len(full) * width, OUTSIDE)
+    line[begins - 1] = BEGIN
+    line[np.arange(len(numbers)) + np.repeat(begins - bounds[full], sizes[full])] = numbers
+    at = ranges(begins, sizes[full] + 1)
+    return np.repeat(full, sizes[full] + 1), np.stack([line[at - k] for k in range(width - 1, -1, -1)])
+
+
+def _split(words: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Which words are too frequent for one part; the mark that begins texts always is."""
+    return (words == BEGIN) | (_counts(words, counts) > most)
+
+
+def _counts(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Count of each word where it was sent along, else 0."""
+    return np.where(words < len(counts), counts[np.minimum(words, np.uint64(len(counts) - 1)).astype(np.int64)], 0)
+
+
+def _squeezed(columns: np.ndarray) -> bytes:
+    """Ids as steps, then words; all first bytes of a column stand together, then all second ones and so on."""
+    steps = columns.copy()
+    steps[0, 1:] -= columns[0, :-1]
+    return pa.compress(steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, n: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n * columns, "zstd"), np.uint8).reshape(columns, 8, n)
+    out = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+    return np.vstack([np.cumsum(out[0], dtype=np.uint64), out[1:]])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """The slices of each part, which lie next to each other."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list]]:
+    """Each part with its slices, which lie next to each other."""
     current, held = None, []
     for b in batches:
         for part, *data in zip(*(c.to_pylist() for c in b.columns), strict=True):
             if part != current and held:
-                yield held
+                yield current, held
                 held = []
             current = part
             held.append(data)
     if held:
-        yield held
+        yield current, held
 
 
 _SUM_TYPES = (np.int64, np.int64, np.float64)
@@ -160,14 +210,13 @@ def _block(ids: np.ndarray, blocks: int) -> np.ndarray:
 
 
 def _packed(sums: list[np.ndarray], blocks: int) -> pa.RecordBatch:
-    """One row per block of texts; a negative word finds no count in the join."""
+    """One row per block of texts."""
     block = _block(sums[0], blocks)
     order = np.argsort(block, kind="stable")
     names, starts = np.unique(block[order], return_index=True)
     cuts = [*starts, len(order)]
     slices = [order[x:y] for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-    return batch(SCORE_SCHEMA, names, [None] * len(names), -1 - names.astype(np.int64), [0] * len(names),
-                 [zlib.compress(np.diff(sums[0][s], prepend=0).tobytes(), 1) for s in slices],
+    return batch(SCORE_SCHEMA, names, [zlib.compress(np.diff(sums[0][s], prepend=0).tobytes(), 1) for s in slices],
                  *([zlib.compress(x[s].tobytes(), 1) for s in slices] for x in sums[1:]))
 
 
@@ -183,18 +232,45 @@ def _added(*sums: list[np.ndarray]) -> list[np.ndarray]:
     return [names, np.bincount(place, words, len(names)).astype(np.int64), np.bincount(place, scores, len(names))]
 
 
-def _score(held: list, names: np.ndarray, counts: np.ndarray, total: int, factor: float) -> tuple[list, list]:
-    """(ids, words, scores) of one part, and (ids, first words, pairs) whose first word's count is yet to be divided by."""
-    ids, first, second = (np.frombuffer(b"".join(x), kind) for x, kind in
-                          zip(zip(*held, strict=True), (np.int64, np.uint32, np.uint32), strict=True))
-    _, same, times = np.unique(first.astype(np.uint64) << np.uint64(32) | second, return_inverse=True, return_counts=True)
-    _, word, here = np.unique(second, return_inverse=True, return_counts=True)
-    pair, own, before = times[same] - 1, _known(second, names, counts), _known(first, names, counts)
-    own = np.where(own < 0, here[word], own)
-    seen = pair > 0
-    score = np.log10(np.where(seen, pair, factor * own / total)) - np.where(
-        seen & (before > 0), np.log10(np.maximum(before - 1, 1)), 0)
-    docs, place = np.unique(ids, return_inverse=True)
-    open_pairs = np.flatnonzero(seen & (before < 0))
-    keys, n = np.unique(np.stack([ids[open_pairs], first[open_pairs].astype(np.int64)]), axis=1, return_counts=True)
-    return [docs, np.bincount(place, minlength=len(docs)), np.bincount(place, score, len(docs))], [*keys, n]
+def _times(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]])[:len(keys)])
+    lengths = np.diff(np.append(firsts, len(keys)))
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.repeat(lengths, lengths)
+    return out
+
+
+def _score(held: list, second: bool, counts: np.ndarray, most: int, total: int, factor: float, order: int) -> list[np.ndarray]:
+    """(ids, words, scores) of the words that this part scores; ``second`` parts hold words that travelled twice."""
+    words = np.concatenate([_unsqueezed(data, n, 1 + max(order, 3)) for n, data in held], axis=1)
+    ids = words[0].view(np.int64)
+    before, last = words[-2], words[-1]
+    split = _split(before, counts, most)
+    begins = [mix(before)]
+    for k in range(3, order + 1):
+        begins.append(mix(begins[-1] + words[-k] * np.uint64(0xD6E8FEB86659FD93)))
+    ends = mix(last) * np.uint64(0xD6E8FEB86659FD93)
+    left, scored, score = last != OUTSIDE, np.zeros(len(ids), bool), np.zeros(len(ids))
+    for k in range(order, 1, -1):
+        here = np.flatnonzero(~split) if k == 2 and not second else np.arange(len(ids))
+        times = _times((begins[k - 2] + ends)[here])
+        whole = left[here] & (words[-k][here] != OUTSIDE)
+        seen = whole & (times > 1)
+        score[here[whole & ~seen]] += np.log10(factor)
+        left[here[seen]] = False
+        if second and k > 2:
+            continue
+        own = np.flatnonzero(seen & split[here] if second else seen)
+        starts = _counts(before[here[own]], counts) if second else _times(begins[k - 2][here])[own]
+        score[here[own]] += np.log10(times[own] - 1) - np.log10(starts - 1)
+        scored[here[own]] = True
+    alone = np.flatnonzero(left if second else left & ~split & (last < RARE))
+    count = _counts(last[alone], counts)
+    if second:
+        count = np.where(last[alone] >= RARE, _times(last)[alone], count)
+    score[alone] += np.log10(count / total)
+    scored[alone] = True
+    docs, place = np.unique(ids[scored], return_inverse=True)
+    return [docs, np.bincount(place, minlength=len(docs)), np.bincount(place, score[scored], len(docs))]

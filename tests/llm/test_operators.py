@@ -86,17 +86,29 @@ def test_passages_shared_by_documents(spark, docs):
     assert (got[14].firsts, got[14].lasts) == ([30], [230])
 
 
-def test_language_model_scores(spark, docs):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_scores(spark, docs, order):
     texts = [[None, *words(t)] for _, t, *_ in sample()]
-    single, pairs = Counter(w for t in texts for w in t[1:]), Counter(p for t in texts for p in zip(t, t[1:]))
-    total = single.total()
-    single[None] = sum(len(t) > 1 for t in texts)
-    for frequent in (3, 1 << 20):
-        got = {r.doc_id: r.log10_score for r in backoff_scores.backoff_scores(docs, frequent=frequent).collect()}
+    runs = Counter(tuple(t[k:k + n]) for t in texts if len(t) > 1 for n in range(1, order + 1) for k in range(len(t) - n + 1))
+    total = sum(len(t) - 1 for t in texts)
+
+    def score(run):
+        if len(run) == 1:
+            return math.log10(runs[run] / total)
+        return math.log10((runs[run] - 1) / (runs[run[:-1]] - 1)) if runs[run] > 1 else math.log10(0.4) + score(run[1:])
+
+    for limits in ({"frequent": 3}, {}, {"part_words": 80}, {"frequent": 100, "part_words": 80}):
+        got = {r.doc_id: r for r in backoff_scores.backoff_scores(docs, order=order, **limits).collect()}
         for i, t in enumerate(texts):
-            want = sum(math.log10((pairs[p] - 1) / (single[p[0]] - 1)) if pairs[p] > 1 else
-                       math.log10(0.4 * single[p[1]] / total) for p in zip(t, t[1:]))
-            assert got[i] == pytest.approx(want)
+            assert got[i].n_words == len(t) - 1
+            assert got[i].log10_score == pytest.approx(sum(score(tuple(t[max(0, k - order + 1):k + 1])) for k in range(1, len(t))))
+
+
+def test_familiar_pairs_in_senseless_order_score_lower(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    got = {r.doc_id: r.log10_score for r in backoff_scores.backoff_scores(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[4] < got[0] + math.log10(0.5)
 
 
 def test_tokens_equal_the_library(spark, docs):
