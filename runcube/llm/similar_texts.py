@@ -7,11 +7,11 @@ so an index from prefix shingle to sets holds every pair that can link.
 Very similar sets are found first and grouped: they share most of their
 smallest hashes, so in the list of each of these a set is compared with one
 neighbour, in another random order per list, which soon links a large group.
-Long lists are cut into random pieces. The full index then answers for a whole group at once: a list whose
-sets are all in one group is skipped, since their links are known to be there,
-and other lists are read in blocks by set size and position, leaving out sets
-that are too large or whose remaining shingles are too few. Only pairs of
-different groups are compared in full.
+Long lists are cut into random pieces. Every set then enters the full index. A
+list whose sets are all in one group is skipped, since their links are known to
+be there; in other lists pairs are left out whose sizes differ too much or
+whose remaining shingles are too few. Only pairs of different groups are
+compared in full.
 """
 
 from __future__ import annotations
