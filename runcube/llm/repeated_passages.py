@@ -5,9 +5,10 @@ smallest hash in some window; equal passages pick equal positions, and every
 passage of ``min_words`` words holds at least one. Suffixes that begin alike
 meet in one partition, are sorted by the words that follow, and each is
 compared with its neighbours; the match is then extended to the left and to
-the right. A suffix whose neighbours don't give a long enough match is looked
-up among all suffixes of its group by every stretch of ``min_words`` around it,
-so that none is missed.
+the right. Where these matches leave words around a suffix uncovered, all
+suffixes of its group are looked up by every stretch of ``min_words`` around
+them, so that none is missed. Matches of one suffix overlap in its first words,
+so their union is one span.
 """
 
 from __future__ import annotations
@@ -152,8 +153,7 @@ def _spans(table: pa.Table, min_words: int) -> pa.RecordBatch:
     best_right, best_left = np.where(own, after, -1), np.where(own, before, 0)
 
     def better(at: np.ndarray, r: np.ndarray, l: np.ndarray) -> None:
-        more = r + l > best_right[at] + best_left[at]
-        best_right[at[more]], best_left[at[more]] = r[more], l[more]
+        best_right[at], best_left[at] = np.maximum(best_right[at], r), np.maximum(best_left[at], l)
 
     i = np.flatnonzero(grams[1:] == grams[:-1])
     r = _alike(right[i], right[i + 1], np.minimum(after[i], after[i + 1]))
@@ -163,7 +163,7 @@ def _spans(table: pa.Table, min_words: int) -> pa.RecordBatch:
         better(side[long], r[long], l[long])
     _, group, members = np.unique(grams, return_inverse=True, return_counts=True)
     unsure = np.zeros(len(members), dtype=bool)
-    unsure[group[(best_right < 0) & (members[group] > 2)]] = True
+    unsure[group[((best_right < after) | (best_left < before)) & (members[group] > 2)]] = True
     rest = np.flatnonzero(unsure[group])
     if len(rest):
         factors = mix(np.arange(1, reach + 1)) | np.uint64(1)

@@ -86,6 +86,17 @@ def test_passages_shared_by_documents(spark, docs):
     assert (got[14].firsts, got[14].lasts) == ([30], [230])
 
 
+def test_overlapping_passages_shared_with_different_documents(spark):
+    texts = []
+    for k in range(60):
+        own = [f"{k}own{n}" for n in range(105)]
+        left, right = " ".join(own[10:60]), " ".join(own[45:95])
+        texts += [" ".join(own), f"{k}c {left} {k}d", f"{k}e {left} {k}f", f"{k}g {right} {k}h", f"{k}i {right} {k}j"]
+    got = {r.doc_id: r for r in repeated_passages.repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), filter_bits=1 << 22).collect()}
+    assert all((got[5 * k].firsts, got[5 * k].lasts) == ([10], [95]) for k in range(60))
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_language_model_scores(spark, docs, order):
     texts = [[None, *words(t)] for _, t, *_ in sample()]
