@@ -10,12 +10,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from runcube.llm import (backoff_scores, benchmark_leaks, bpe, chat, line_dedup, near_vectors, quality,
                          repeated_passages, similar_texts, warc)
 from runcube.llm.components import components
+from runcube.llm.words import hashed_words
 
 DOCS = "doc_id long, text string, id string, size int"
 WORDS = [f"w{k}" for k in range(400)]
@@ -115,6 +117,16 @@ def test_language_model_scores(spark, docs, order):
             assert got[i].log10_score == pytest.approx(sum(score(tuple(t[max(0, k - order + 1):k + 1])) for k in range(1, len(t))))
 
 
+def test_words_with_partly_equal_hashes_count_apart(spark):
+    names = [f"v{k}" for k in range(300_000)]
+    upper = np.concatenate([w.hashes for w in hashed_words(pa.array(names))]) >> np.uint64(32)
+    order = np.argsort(upper)
+    at = np.flatnonzero(upper[order][1:] == upper[order][:-1])[0]
+    pair = [(k, names[order[at + k]]) for k in range(2)]
+    got = backoff_scores.backoff_scores(spark.createDataFrame(pair, "doc_id long, text string")).collect()
+    assert [r.log10_score for r in got] == pytest.approx([math.log10(0.4 / 2)] * 2)
+
+
 def test_familiar_pairs_in_senseless_order_score_lower(spark):
     texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
     got = {r.doc_id: r.log10_score for r in backoff_scores.backoff_scores(
