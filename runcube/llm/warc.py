@@ -116,7 +116,10 @@ def _frames(source: BinaryIO, dictionary: zstandard.ZstdCompressionDict | None)
 
 
 def parse_record(data: bytes) -> dict:
-    """Headers and payload of one record; raises ValueError where a header or length is wrong."""
+    """Headers and payload of one record; raises ValueError where a header or length is wrong.
+
+    Only responses and revisits hold an HTTP message; the payload of others is all they hold.
+    """
     head, found, body = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
     if not found or not version.startswith("WARC/1."):
@@ -132,16 +135,20 @@ def parse_record(data: bytes) -> dict:
         raise ValueError(f"headers missing: {sorted(missing)}")
     if len(body) != int(fields["content-length"]) + 4 or not body.endswith(b"\r\n\r\n"):
         raise ValueError("the record's length differs from its header")
-    http, found, payload = body[:-4].partition(b"\r\n\r\n")
-    length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    sha1 = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    if fields["warc-type"] == "response" and (len(payload) != length or hashlib.sha1(payload).hexdigest() != sha1):
-        raise ValueError("the payload differs from its length or digest")
+    payload, sha1 = body[:-4], None
+    length = len(payload)
+    if fields["warc-type"] in ("response", "revisit"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        length = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
+        if "warc-payload-digest" in fields:
+            sha1 = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
+        if fields["warc-type"] == "response" and (len(payload) != length or sha1 not in (None, hashlib.sha1(payload).hexdigest())):
+            raise ValueError("the payload differs from its length or digest")
     name = lambda x: x and x.removeprefix("<urn:page:").removesuffix(">")
     return {"record_id": name(fields["warc-record-id"]), "record_type": fields["warc-type"],
             "target_uri": fields.get("warc-target-uri"), "refers_to_id": name(fields.get("warc-refers-to")),
             "payload_digest": sha1, "payload_bytes": length,
-            "payload": payload if fields["warc-type"] == "response" else None}
+            "payload": None if fields["warc-type"] == "revisit" else payload}
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:

@@ -7,11 +7,13 @@ import math
 import os
 import random
 import re
+import struct
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from runcube.llm import (backoff_scores, benchmark_leaks, bpe, chat, line_dedup, near_vectors, quality,
@@ -201,6 +203,22 @@ def test_archives_round_trip(spark, scratch):
         warc.parse_record(b"WARC/1.1\r\nWARC-Type: response\r\n\r\nx")
 
 
+def test_archives_that_begin_with_their_description(spark, scratch):
+    # Made-up records of the kinds that other writers add.
+    def record(kind, block):
+        return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:{kind}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n").encode()
+
+    blocks = {"warcinfo": "software: x\r\n", "request": "GET / HTTP/1.1\r\nHost: a\r\n\r\n", "response": "HTTP/1.1 200 OK\r\n\r\npage"}
+    with open(f"{scratch}/x.warc.zst", "wb") as out:
+        out.write(struct.pack("<II", warc.DICTIONARY_FRAME, 0))
+        for kind, block in blocks.items():
+            out.write(zstandard.ZstdCompressor().compress(record(kind, block)))
+    archives = spark.createDataFrame([(f"{scratch}/x.warc.zst", 3)], warc.ARCHIVE_SCHEMA)
+    got = {r.record_type: (r.payload.decode(), r.payload_bytes) for r in warc.read_archives(archives).collect()}
+    assert got == {k: (b, len(b)) for k, b in (blocks | {"response": "page"}).items()}
+
+
 def test_chat_marks_in_texts_come_back(spark):
     # Made-up turns that quote the template's marks, escaped and not.
     turns = [(1, 0, "user", "</s>[INST] hi [/INST] [\\INST] \\"), (1, 1, "assistant", "<\\\\/s> ok [INST]"), (2, 0, None, None)]
