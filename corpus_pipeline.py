@@ -45,9 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
-def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    return bpe.encode(docs, tokenizer_file())
+def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document that is left, and the digest of the text that they give back."""
+    decoded = bpe.decode(bpe.encode(docs, tokenizer_file()), tokenizer_file())
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
@@ -55,7 +56,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("n-gram Jaccard join", keep_one_of_similar),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode_and_decode),
 ]
 
 

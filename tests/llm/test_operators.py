@@ -16,6 +16,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from runcube.llm import (backoff_scores, benchmark_leaks, bpe, chat, line_dedup, near_vectors, quality,
                          repeated_passages, similar_texts, warc)
 from runcube.llm.components import components
@@ -144,6 +145,12 @@ def test_tokens_equal_the_library(spark, docs):
         assert got[i].decoded == (text or "")
 
 
+def test_pipeline_ends_with_tokens_that_give_the_texts_back(spark, docs):
+    got = {r.doc_id: r for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()}
+    for i, text, *_ in sample():
+        assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 16))
