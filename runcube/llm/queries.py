@@ -6,11 +6,13 @@ Every function takes the session and a folder of Parquet tables.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcube.llm import backoff_scores, benchmark_leaks, bpe, line_dedup, near_vectors, quality, repeated_passages, similar_texts, warc
+from runcube.llm import (backoff_scores, benchmark_leaks, bpe, divergence, line_dedup, manifest, mixing, near_vectors,
+                         quality, repeated_passages, similar_texts, warc)
 from runcube.llm.staging import staged
 from runcube.session import run_dir
 
@@ -77,3 +79,25 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document under a language model of all documents."""
     return backoff_scores.backoff_scores(table(spark, folder, "documents"))
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, held against a copy in which a fifth of the texts lost its capitals."""
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = F.when(changed, manifest.leaf(text=lower)).otherwise(manifest.leaf())
+    proofs = manifest.manifest(table(spark, folder, "documents"), found)
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         manifest.fold(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix takes from each document, by its source's weight."""
+    return mixing.mix(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_word_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each one apart."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
