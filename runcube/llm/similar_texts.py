@@ -10,8 +10,9 @@ neighbour, in another random order per list, which soon links a large group.
 Long lists are cut into random pieces. Every set then enters the full index. A
 list whose sets are all in one group is skipped, since their links are known to
 be there; in other lists pairs are left out whose sizes differ too much or
-whose remaining shingles are too few. Only pairs of different groups are
-compared in full.
+whose remaining shingles are too few. Pairs of different groups that are left
+are held against a small bitmap of each set, and compared in full if that
+doesn't rule them out.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ from runcube.llm.staging import batch, staged
 from runcube.llm.words import hashed_words, mix, shingle_rows
 from runcube.session import run_dir
 
-SET_SCHEMA = "id long, size int, signature binary, tokens binary"
+SET_SCHEMA = "id long, size int, signature binary, tokens binary, marks binary"
 INDEX_SCHEMA = "entry long, id long, part long, size int"
 PLACE_BITS = 20
 PAIR_SCHEMA = "a long, b long"
 TOKEN_BYTES = 5
+MARK_BITS = 1024
 SKETCH_SCHEMA = "token long, piece long, id long"
 SKETCH_TOKENS = 8
 PIECE_ROWS = 512
@@ -54,6 +56,12 @@ def unpack(data: bytes, count: int | None = None) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
+def _marks(hashes: np.ndarray) -> bytes:
+    """One bit per residue of the packed hashes: whether an odd number of them has it."""
+    residues = ((hashes >> np.uint64(24)) % np.uint64(MARK_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(residues, minlength=MARK_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   words: int = 5, percent: int = 75) -> DataFrame:
     """One row per input row: ``id_col``, ``n_shingles`` and ``component_id``.
@@ -118,7 +126,7 @@ def _sets(rows: DataFrame, words: int, common: np.ndarray) -> DataFrame:
                 own = [found[lo:hi] for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield batch(schema, b.column(0).slice(first, count), np.diff(bounds),
                             [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in own],
-                            [pack(x) for x in own])
+                            [pack(x) for x in own], [_marks(x) for x in own])
 
     return rows.mapInArrow(run, schema)
 
@@ -232,9 +240,30 @@ def _list_pairs(columns: list[np.ndarray], percent: int) -> Iterator[pa.RecordBa
         step += 1
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that may reach the threshold, judged by their sets' marks.
+
+    Every mark that differs stands for a shingle that only one of the two has.
+    This spares sending whole sets for most pairs and never leaves out a link.
+    """
+    def side(end: str) -> DataFrame:
+        return sets.where("size > 0").select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
+                                             F.col("marks").alias(f"marks_{end}"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x, y = (np.frombuffer(b"".join(b.column(k).to_pylist()), np.uint64).reshape(b.num_rows, -1) for k in (4, 5))
+            sizes = b.column(2).to_numpy().astype(np.int64) + b.column(3).to_numpy()
+            shared = (sizes - np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)) // 2
+            yield b.select([0, 1]).filter(pa.array((100 + percent) * shared >= percent * sizes))
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "marks_a", "marks_b")
+    return both.mapInArrow(run, PAIR_SCHEMA)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the threshold; each ``b`` is compared as it streams by."""
-    pairs = staged(pairs, "set-pairs")
+    pairs = staged(_possible(pairs, sets, percent), "set-pairs")
     wanted = pairs.select("a", F.col("b").alias("id")).unionByName(pairs.select("a", F.col("a").alias("id")).distinct())
     held = (wanted.join(sets.where("size > 0"), "id").select("a", "id", "tokens")
             .repartition("a").sortWithinPartitions("a", F.col("id") != F.col("a")))
