@@ -65,8 +65,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
         F.collect_list(F.struct("place", "slot", "count")).alias("cells"))
     names = terms.groupBy("lang", "block").agg(F.array_sort(F.collect_list(F.struct("slot", "term"))).alias("names"))
     held = staged(plans, "language-sources").join(blocks.join(names, ["lang", "block"]), "lang", "left")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     priced = held.select("lang", "terms", "sources.source", "sources.words", "cells.place", "cells.slot", "cells.count",
-                         "names.term").mapInArrow(lambda rows: _compare(rows, top), PRICE_SCHEMA)
+                         "names.term").repartition(tasks).mapInArrow(lambda rows: _compare(rows, top), PRICE_SCHEMA)
     total = priced.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
     return total.withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= top))
