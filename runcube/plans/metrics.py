@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcube.operators import analytics as an
+from runcube.operators import copies as cp
 from runcube.operators import documents as docs
 from runcube.operators import executions as ex
 from runcube.operators import lake
@@ -20,7 +21,7 @@ from runcube.operators import metrics as m
 from runcube.operators import validations as val
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION
 from runcube.session import run_dir
-from runcube.sources.documents import publish_documents
+from runcube.sources.documents import publish_documents, read_documents
 from runcube.sources.files import write_csv
 from runcube.sources.lake import compact
 from runcube.sources.tables import read_submissions_table, read_table
@@ -129,20 +130,24 @@ def publish_metrics(spark: SparkSession, subs: DataFrame, out: str, now: dt.date
     documents and the caller read that table), totals to ``out/<grain>/totals``.
     A scope with no metrics publishes nothing.
     """
-    result = {}
+    result, base = {}, run_dir(spark, "latest-copies")
+    # The lake is read and deduplicated once; an entry's copies follow from those of its versions.
+    cp.RUNS.latest(cp.run_copies(subs)).write.parquet(f"{base}/runs")
+    cp.VALIDATIONS.latest(cp.validation_copies(subs)).write.parquet(f"{base}/validations")
     for grain in grains:
-        scope = ex.scope_columns(grain)
-        base, staging = f"{out}/{grain}", run_dir(spark, f"staging-{grain}")
-        flat = m.all_run_metrics(ex.dedup_runs(subs, grain), scope, now)
-        flat.write.mode("overwrite").parquet(f"{base}/metrics")
-        flat = spark.read.parquet(f"{base}/metrics")
-        summary = val.validator_summary(val.rates_for(subs, grain), scope)
-        new_docs = publish_documents(docs.nest_documents(flat, summary, scope), f"{base}/documents",
-                                     staging, scope, buckets)
+        scope, base_out = ex.scope_columns(grain), f"{out}/{grain}"
+        runs, validations = spark.read.parquet(f"{base}/runs"), spark.read.parquet(f"{base}/validations")
+        if grain == "entry":
+            runs, validations = cp.RUNS.latest(runs, grain), cp.VALIDATIONS.latest(validations, grain)
+        m.all_run_metrics(runs, scope, now).write.mode("overwrite").parquet(f"{base_out}/metrics")
+        flat = spark.read.parquet(f"{base_out}/metrics")
+        summary = val.validator_summary(val.validation_rates(validations, scope), scope)
+        new_docs = publish_documents(docs.nest_documents(flat, summary, scope), f"{base_out}/documents",
+                                     f"{base}/{grain}-documents", scope, buckets)
         docs.publish_totals(subs, new_docs, scope, grain).coalesce(1).write.mode("overwrite").parquet(
-            f"{base}/totals")
-        result[grain] = Published(flat, spark.read.parquet(f"{base}/documents").drop("bucket"),
-                                  spark.read.parquet(f"{base}/totals"))
+            f"{base_out}/totals")
+        result[grain] = Published(flat, read_documents(spark, f"{base_out}/documents"),
+                                  spark.read.parquet(f"{base_out}/totals"))
     return result
 
 
@@ -205,26 +210,22 @@ def refresh_metrics(spark: SparkSession, root: str, out: str | None = None, now:
     """Incremental refresh: recompute only entries with new submissions.
 
     A version is stale when it has a file at or after ``last_refresh`` or,
-    without one, a file newer than the refresh state stored under ``out``
-    (every version is stale before the first refresh). Every version of an
-    entry with a stale version is recomputed, entries first. Returns the plan
-    (version, is_stale, newest_file_time); a dry run returns it without
-    publishing anything. The state advances only after both grains are written.
+    without one, a submission that the metrics published under ``out`` don't
+    cover yet, however old (all of them before the first refresh). Every version
+    of an entry with a stale version is recomputed, entries first. Returns the
+    plan; a dry run returns it without publishing anything.
     """
-    subs = _subs(spark, root)
-    if last_refresh is not None:
-        plan = lake.plan_refresh(subs, last_refresh)
-    else:
-        out = out or run_dir(spark, "refresh")
-        plan = lake.plan_refresh_with_state(subs, sr.read_state(spark, out))
+    subs, out = _subs(spark, root), out or run_dir(spark, "refresh")
+    state = sr.read_state(spark, out)
+    plan = lake.plan_refresh_with_state(subs, state) if last_refresh is None else lake.plan_refresh(subs, last_refresh)
     if dry_run:
         return plan
-    out = out or run_dir(spark, "refresh")
-    tag = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    plan.write.mode("overwrite").parquet(f"{out}/_plans/{tag}")
-    plan = spark.read.parquet(f"{out}/_plans/{tag}")
-    sr.refresh_scopes(spark, plan.filter("is_stale"), subs, out, f"{out}/_staging/{tag}", now, buckets)
-    return plan
+    path = run_dir(spark, "refresh-plan")
+    plan.write.parquet(path)
+    arrived = lake.mark_covered(subs, state)
+    again = F.lit(False) if last_refresh is None else F.col("file_time") >= F.lit(last_refresh)
+    sr.refresh(spark, arrived.filter(~F.col("covered") | again).select(subs.columns), out, now, buckets)
+    return spark.read.parquet(path)
 
 
 def plan_refresh(spark: SparkSession, root: str, last_refresh: dt.datetime = LAST_REFRESH) -> DataFrame:

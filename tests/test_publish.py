@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -12,6 +13,7 @@ from conftest import data_dir
 from runcube.plans import metrics
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION, SUBMISSIONS
 from runcube.sources.tables import read_submissions_table
+from runcube.streaming import store
 
 T0 = dt.datetime(2024, 5, 1, 12, 0)
 
@@ -75,3 +77,22 @@ def test_published_rows_equal_the_computed_metrics(spark, scratch):
         assert done[grain].documents.count() >= with_real_platform.count() > 0
         processed = done[grain].totals.filter(F.col("item") == "submission").agg(F.sum("count")).first()[0]
         assert processed == subs.count()
+
+
+def test_a_refresh_stopped_while_publishing_loses_no_document(spark, scratch, monkeypatch):
+    rows = [sub(k, "1.0", "TERRA", T0, runs=[run(f"r{k}", "SUCCESSFUL", k)], name=f"wf{k}") for k in range(12)]
+    out, everything = f"{scratch}/published", spark.createDataFrame(rows, SUBMISSIONS)
+    metrics.publish_metrics(spark, everything, out, grains=("version",), buckets=2)
+    newer = spark.createDataFrame([sub(99, "1.0", "TERRA", T0, runs=[run("x", "FAILED", 1)], name="wf3")], SUBMISSIONS)
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as during:
+        during.setattr(store, "_switch", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            metrics.publish_metrics(spark, newer, out, grains=("version",), buckets=2)
+    done = metrics.publish_metrics(spark, newer, out, grains=("version",), buckets=2)
+    docs = {r.name: r.document for r in done["version"].documents.collect()}
+    assert set(docs) == {f"wf{k}" for k in range(12)}
+    assert set(docs["wf3"]["ALL"].execution_status) == {"FAILED", "ALL"}
