@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runcube.functions import times
 from runcube.operators.executions import RUN_KIND, flatten_runs
+from runcube.operators.metrics import PERCENTILES, quantile, sketch
 from runcube.schemas import SCOPE_ENTRY
 
 
@@ -85,3 +86,21 @@ def validator_monthly_pass_rate(validations: DataFrame) -> DataFrame:
     out = rows.filter(F.col("month").isNotNull()).groupBy("validator_tool", "month").agg(
         F.count(F.lit(1)).alias("runs"), F.count_if(F.coalesce("is_valid", F.lit(False))).alias("passed"))
     return out.withColumn("pass_pct", F.lit(100.0) * F.col("passed") / F.col("runs"))
+
+
+def run_time_trend(entry_runs: DataFrame, months: int = 12) -> DataFrame:
+    """Per entry and month with successful runs: run-time percentiles over the ``months`` months that end with it.
+
+    Each month's runs are read once, into a sketch; a year merges the sketches of its months.
+    """
+    ts = times.parse_instant(F.col("date_executed"))
+    runs = entry_runs.filter((F.col("execution_status") == "SUCCESSFUL") & F.col("execution_time_seconds").isNotNull())
+    monthly = runs.select(*SCOPE_ENTRY, times.month_start(times.local_date(ts)).alias("month"), "execution_time_seconds").filter(
+        "month is not null").groupBy(*SCOPE_ENTRY, "month").agg(
+        F.count("*").alias("month_runs"), sketch(F.col("execution_time_seconds")).alias("times"))
+    number = F.year("month") * 12 + F.month("month")
+    year = Window.partitionBy(*SCOPE_ENTRY).orderBy(number).rangeBetween(1 - months, 0)
+    merged = monthly.withColumn("year_runs", F.sum("month_runs").over(year)).withColumn(
+        "times", F.kll_merge_agg_double("times").over(year))
+    return merged.select(*SCOPE_ENTRY, "month", "month_runs", "year_runs",
+                         *[quantile(F.col("times"), q).alias(name) for name, q in PERCENTILES.items()])

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 ROUTE_COLUMNS = ["object_key", "day", "hour", "delivery_id", "action", "reason", "repository", "sender", "ref",
                  "installation_id", "tag_name"]
 ROUTED_FIELDS = ("eventType string, body struct<deleted boolean, ref string, repository struct<full_name string>, "
-                 "sender struct<login string>, installation struct<id bigint>, release struct<tag_name string>>")
+                 "sender struct<login string>, installation struct<id bigint>, release struct<tag_name string>>, "
+                 "_corrupt_record string")
 
 
 def _get(v, path: str, kind: str = "string"):
@@ -29,7 +30,7 @@ def _parsed(content: Column) -> Column:
     """
     whole = F.json_array_length(F.concat(F.lit("["), content, F.lit(",0]"))) == 2
     last_values = F.from_json(content, ROUTED_FIELDS, {"allowSingleQuotes": "false"})
-    repeated = F.when(last_values["eventType"].isNotNull(), F.try_parse_json(F.to_json(last_values)))
+    repeated = F.when(last_values["_corrupt_record"].isNull(), F.try_parse_json(F.to_json(last_values)))
     return F.when(whole, F.coalesce(F.try_parse_json(content), repeated))
 
 
@@ -64,24 +65,36 @@ def route_deliveries(deliveries: DataFrame, carry: tuple[str, ...] = ()) -> Data
         F.when(ok, _get(v, "$.body.release.tag_name")).alias("tag_name"), *carry)
 
 
-def catalog_effects(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """What a replay of ``deliveries`` leaves of each catalog version they concern.
+def branch_states(deliveries: DataFrame) -> DataFrame:
+    """State of every branch and tag that ``deliveries`` concern: their number, and the newest one, which decides.
 
-    The newest delivery of a repository's branch or tag decides: a deletion
-    removes its catalog versions, anything else refreshes them. Deliveries are
-    reduced to one row per branch or tag before they meet the catalog.
+    The newest delivery has the greatest ``last_modified``, then the greatest
+    key. It runs on a table or on a stream.
     """
     routed = route_deliveries(deliveries, carry=("last_modified",)).filter(
         F.col("action").isin("release", "branch_deletion", "tagged_release"))
     version = F.when(F.col("action") == "tagged_release", F.col("tag_name")).otherwise(
         F.regexp_replace("ref", r"\Arefs/(heads|tags)/", ""))
-    newest = routed.groupBy(F.concat(F.lit("github.com/"), F.col("repository")).alias("repo_path"),
-                            version.alias("version")).agg(
-        F.count(F.lit(1)).alias("deliveries"), F.max(F.struct("last_modified", "object_key", "action")).alias("_last"))
-    return catalog.join(newest, ["repo_path", "version"]).select(
-        "catalog_id", "trs_id", "version", "published", "deliveries", F.col("_last.action").alias("last_action"),
-        F.col("_last.object_key").alias("last_key"), F.col("_last.last_modified").alias("last_modified"),
-        F.when(F.col("_last.action") == "branch_deletion", F.lit("remove")).otherwise(F.lit("refresh")).alias("effect"))
+    known = routed.withColumn("version", version).filter("repository is not null and version is not null")
+    states = known.groupBy("repository", "version").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("action") == "branch_deletion").alias("deletions"),
+        F.min("last_modified").alias("first_seen"), F.max(F.struct("last_modified", "object_key", "action")).alias("last"))
+    return states.select("repository", "version", "deliveries", "deletions", "first_seen", F.col("last.action").alias("last_action"),
+                         F.col("last.object_key").alias("last_key"), F.col("last.last_modified").alias("last_modified"),
+                         (F.col("last.action") != "branch_deletion").alias("is_present"))
+
+
+def catalog_effects(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What a replay of ``deliveries`` leaves of each catalog version they concern.
+
+    Versions of a branch or tag that was deleted last are removed, others are
+    refreshed. Deliveries are reduced to one row per branch or tag before they
+    meet the catalog.
+    """
+    states = branch_states(deliveries).withColumn("repo_path", F.concat(F.lit("github.com/"), F.col("repository")))
+    return catalog.join(states, ["repo_path", "version"]).select(
+        "catalog_id", "trs_id", "version", "published", "deliveries", "last_action", "last_key", "last_modified",
+        F.when(F.col("is_present"), F.lit("refresh")).otherwise(F.lit("remove")).alias("effect"))
 
 
 def select_archive(deliveries: DataFrame, day: str | None = None, hour: str | None = None,

@@ -116,6 +116,35 @@ def measure_percentiles(runs: DataFrame, scope: list[str], exact: bool = False,
     return out.select(*scope, *_labels(STATUS_DIMS), *cols)
 
 
+# Ranks read from a sketch of this size are off by about a quarter of a percent; up to as many values it is exact.
+SKETCH_SIZE = 2000
+
+
+def sketch(x: Column) -> Column:
+    """Aggregate: a quantile sketch of a group's values, which can be stored and merged."""
+    return F.kll_sketch_agg_double(x.cast("double"), SKETCH_SIZE)
+
+
+def quantile(stored: Column, q: float) -> Column:
+    """The value at rank ``q`` of a sketch, null if it holds none."""
+    return F.when(F.kll_sketch_get_n_double(stored) > 0, F.kll_sketch_get_quantile_double(stored, F.lit(q)))
+
+
+def measure_sketches(runs: DataFrame, scope: list[str]) -> DataFrame:
+    """A sketch of each measure per scope, platform and status, without subtotals."""
+    return runs.groupBy(*scope, *STATUS_DIMS).agg(
+        F.count("execution_status").alias("run_count"), *[sketch(F.col(c)).alias(name) for name, c in MEASURES.items()])
+
+
+def sketched_percentiles(sketches: DataFrame, scope: list[str]) -> DataFrame:
+    """As :func:`measure_percentiles`, from stored sketches: subtotals merge them and no run is read."""
+    merged = _grouping_sets(sketches, scope, STATUS_DIMS).agg(
+        F.sum("run_count").alias("run_count"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES],
+        *_flags(STATUS_DIMS)).filter("run_count > 0")
+    return merged.select(*scope, *_labels(STATUS_DIMS), *[
+        quantile(F.col(name), q).alias(f"{name}_{label}") for name in MEASURES for label, q in PERCENTILES.items()])
+
+
 @dataclass(frozen=True)
 class Binner:
     """A dense count array: ``index`` maps a row to its bin, or null."""

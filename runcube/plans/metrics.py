@@ -19,6 +19,7 @@ from runcube.operators import executions as ex
 from runcube.operators import lake
 from runcube.operators import metrics as m
 from runcube.operators import validations as val
+from runcube.operators.compaction import compact_submissions, compaction_report
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION
 from runcube.session import run_dir
 from runcube.sources.documents import publish_documents, read_documents
@@ -285,3 +286,19 @@ def platform_run_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def validator_monthly_pass_rate(spark: SparkSession, root: str) -> DataFrame:
     return an.validator_monthly_pass_rate(val.validation_set(_subs(spark, root), "version"))
+
+
+def compact_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite the lake to ``out/lake`` without superseded copies of runs, task sets and validations.
+
+    The lake itself stays as it is. Returns what was kept and removed per
+    version and platform.
+    """
+    out, subs = out or run_dir(spark, "compacted"), _subs(spark, root)
+    compact_submissions(subs).write.parquet(f"{out}/lake")
+    return compaction_report(subs, spark.read.parquet(f"{out}/lake"))
+
+
+def entry_run_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Run-time percentiles of each entry's successful runs over the twelve months that end with each month."""
+    return an.run_time_trend(ex.dedup_runs(_subs(spark, root), "entry"))
