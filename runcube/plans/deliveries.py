@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runcube.operators import deliveries as dv
+from runcube.sources.files import read_deliveries
 from runcube.sources.tables import read_table
 
 REPLAY_DAY = "2024-03-15"
@@ -19,6 +20,12 @@ def replay_deliveries_day(spark: SparkSession, root: str, day: str = REPLAY_DAY,
     return dv.route_deliveries(dv.select_archive(read_table(spark, root, "deliveries"), day, hour))
 
 
+def replay_archive(spark: SparkSession, archive: str, day: str | None = None, hour: str | None = None,
+                   delivery_id: str | None = None) -> DataFrame:
+    """Routed deliveries of an archive of one file each; only selected files are listed and read."""
+    return dv.route_deliveries(read_deliveries(spark, archive, day, hour, delivery_id))
+
+
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return dv.duplicate_deliveries(read_table(spark, root, "deliveries"))
 

@@ -177,16 +177,15 @@ def assemble_metric_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs.document_platforms(counts, rates, list(SCOPE_VERSION))
 
 
-def load_submission_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def load_submissions(spark: SparkSession, subs: DataFrame, out: str | None = None) -> DataFrame:
     """Outcome, reason and array sizes of every submission, path parts decoded.
 
-    Also writes the compact columnar copy of accepted submissions (file time
-    kept) to ``out/compact`` and the rejected files with their reason to
-    ``out/rejected``. JSON lake files are read with
-    :func:`runcube.sources.lake.read_submission_files` first.
+    ``subs`` come from :func:`runcube.sources.lake.read_submission_files` or from
+    the columnar lake. Also writes the compact columnar copy of accepted
+    submissions (file time kept) to ``out/compact`` and the rejected files with
+    their reason to ``out/rejected``.
     """
     out = out or run_dir(spark, "lake")
-    subs = _subs(spark, root)
     checked = ex.classify_submissions(subs)
     compact(checked.filter(F.col("outcome") == "accepted"), f"{out}/compact")
     write_csv(checked.filter(F.col("outcome") == "rejected").select(
@@ -194,6 +193,11 @@ def load_submission_lake(spark: SparkSession, root: str, out: str | None = None)
     return lake.classify_lake(subs)
 
 
+def load_submission_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`load_submissions` for the columnar lake."""
+    return load_submissions(spark, _subs(spark, root), out)
+
+
 def lake_version_catalog(spark: SparkSession, root: str) -> DataFrame:
     return lake.version_catalog(_subs(spark, root))
 

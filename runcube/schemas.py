@@ -95,3 +95,9 @@ JSON_SUBMISSION = T.StructType([
     ]))),
     T.StructField("validationExecutions", T.ArrayType(JSON_VALIDATION)),
 ])
+
+# Archived webhook deliveries, one per file.
+DELIVERIES = T.StructType([
+    T.StructField("object_key", T.StringType()), T.StructField("day", T.StringType()),
+    T.StructField("hour", T.StringType()), T.StructField("delivery_id", T.StringType()),
+    T.StructField("content", T.StringType()), T.StructField("last_modified", T.TimestampType())])

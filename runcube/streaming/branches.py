@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runcube.operators import deliveries as dv
-from runcube.streaming.deliveries import DELIVERIES
+from runcube.schemas import DELIVERIES
 from runcube.streaming.store import read_stored, replace_rows
 
 

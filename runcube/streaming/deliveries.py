@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runcube.operators import deliveries as dv
+from runcube.schemas import DELIVERIES
 from runcube.streaming.store import path_exists
 
-DELIVERIES = T.StructType([
-    T.StructField("object_key", T.StringType()), T.StructField("day", T.StringType()),
-    T.StructField("hour", T.StringType()), T.StructField("delivery_id", T.StringType()),
-    T.StructField("content", T.StringType()), T.StructField("last_modified", T.TimestampType())])
 ROUTED = T.StructType([
     *[T.StructField(c, T.StringType()) for c in ["object_key", "day", "hour", "delivery_id", "action", "reason",
                                                  "repository", "sender", "ref"]],
