@@ -7,12 +7,17 @@ so an index from prefix shingle to sets holds every pair that can link.
 Very similar sets are found first and grouped: they share most of their
 smallest hashes, so in the list of each of these a set is compared with one
 neighbour, in another random order per list, which soon links a large group.
-Long lists are cut into random pieces. Every set then enters the full index. A
-list whose sets are all in one group is skipped, since their links are known to
-be there; in other lists pairs are left out whose sizes differ too much or
-whose remaining shingles are too few. Pairs of different groups that are left
-are held against a small bitmap of each set, and compared in full if that
-doesn't rule them out.
+Long lists are cut into random pieces.
+
+One set answers for its group: every other member is compared with it once,
+which tells how many shingles it has beyond it. All sets enter the index with
+those first shingles that another set may have. A list whose sets are all in one
+group is skipped; in other lists pairs are left out whose sizes differ too much
+or whose remaining shingles are too few. What is left are pairs of groups. Most
+of them are ruled out by what their two sets can share at most, going by small
+bitmaps, and what the members have beyond these. The others' two sets are
+compared; a link joins their groups. Only members of groups that may still link
+meet in lists of their own, and are compared in full if their bitmaps allow.
 """
 
 from __future__ import annotations
@@ -27,14 +32,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcube.llm.components import components
+from runcube.llm.seen_twice import MARKS_SCHEMA, marks, maybe_repeated, twice_filter
 from runcube.llm.staging import batch, staged
-from runcube.llm.words import hashed_words, mix, shingle_rows
+from runcube.llm.words import hashed_words, mix, ranges, shingle_rows
 from runcube.session import run_dir
 
 SET_SCHEMA = "id long, size int, signature binary, tokens binary, marks binary"
 INDEX_SCHEMA = "entry long, id long, part long, size int"
 PLACE_BITS = 20
 PAIR_SCHEMA = "a long, b long"
+SHARED_SCHEMA = "a long, b long, size_a long, size_b long, shared long"
 TOKEN_BYTES = 5
 MARK_BITS = 1024
 SKETCH_SCHEMA = "token long, piece long, id long"
@@ -42,6 +49,7 @@ SKETCH_TOKENS = 8
 PIECE_ROWS = 512
 COMMON_SAMPLE = 16
 COMMON_LIMIT = 1 << 18
+PAIRS_AT_ONCE = 1 << 21
 
 
 def pack(hashes: np.ndarray) -> bytes:
@@ -63,14 +71,16 @@ def _marks(hashes: np.ndarray) -> bytes:
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  words: int = 5, percent: int = 75) -> DataFrame:
+                  words: int = 5, percent: int = 75, filter_bits: int = 1 << 27) -> DataFrame:
     """One row per input row: ``id_col``, ``n_shingles`` and ``component_id``.
 
     A text's set holds its distinct runs of ``words`` words, or its whole word
     sequence if that is shorter. Texts link when 100 * |intersection| >=
     ``percent`` * |union|; ``component_id`` is the smallest id reachable by
     links. Texts without words link with nothing, rows without an id neither.
-    Rows sharing an id and a text are one text. Other columns are ignored.
+    Rows sharing an id and a text are one text. Other columns are ignored. The
+    filter that finds shingles of a single text takes ``filter_bits``; more
+    shingles than it can tell apart only lengthen the index.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     common, times = _common_shingles(rows, words)
@@ -84,8 +94,15 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     close = _confirmed(neighbours, sets, percent)
     parts = components(close).select(F.col("node").alias("id"), F.col("component").alias("part"))
     grouped = unique.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    rest = _confirmed(_across_groups(_index(grouped, percent), percent).distinct(), sets, percent)
-    labels = components(close.unionByName(rest)).withColumnRenamed("node", "id")
+    members = staged(_members(grouped, sets), "group-members")
+    near, unsure = _near_groups(grouped, members, sets, percent, filter_bits)
+    sides = [unsure.select(F.col(a).alias("part"), F.xxhash64("a", "b").alias("pair"), F.expr(f"shared + beyond_{b}").alias("room"),
+                           F.col(f"least_{b}").alias("least")) for a, b in ("ab", "ba")]
+    able = F.expr(f"{100 + percent} * (room + coalesce(beyond, 0)) >= {percent} * (size + least)")
+    invited = grouped.join(members.select("id", "beyond"), "id", "left").join(sides[0].unionByName(sides[1]), "part").where(able)
+    meeting = _across_groups(_index(invited, percent), percent, "id").distinct()
+    rest = _confirmed(meeting, sets, percent)
+    labels = components(close.unionByName(near).unionByName(rest)).withColumnRenamed("node", "id")
     of_kind = kinds.join(labels, "id", "left").select("signature", F.coalesce("component", "id").alias("component"))
     return sets.select("id", "size", "signature").join(of_kind, "signature", "left").select(
         F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
@@ -178,29 +195,82 @@ def _sketch(sets: DataFrame, common: np.ndarray, times: np.ndarray) -> DataFrame
     return sets.select("id", "tokens").mapInArrow(run, schema)
 
 
-def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per prefix shingle of each set.
+def _members(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every other set of a group with the number of its shingles ``beyond`` those of the set that answers for it."""
+    members = grouped.where("id <> part").select(F.col("part").alias("a"), F.col("id").alias("b"))
+    pieces = members.groupBy("a").agg(F.ceil(F.count("*") / PIECE_ROWS).alias("pieces"))
+    dealt = members.join(pieces, "a").select("a", "b", F.pmod(F.xxhash64("b"), "pieces").alias("piece"))
+    return _compared(dealt, sets).select(F.col("a").alias("part"), F.col("b").alias("id"), F.col("size_b").alias("size"),
+                                         (F.col("size_b") - F.col("shared")).alias("beyond")).distinct()
+
+
+def _near_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, percent: int,
+                 filter_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``a``, ``b``) of groups, named by the set that answers for each: those whose sets link, and those
+    that aren't joined by such links, but may have other members that link.
+
+    A shingle that two members share is one that their groups' sets share, or
+    one that a member has beyond its group's.
+    """
+    beyond = members.groupBy(F.col("part").alias("id")).agg(F.max("beyond").alias("beyond"), F.min("size").alias("least"))
+    heads = grouped.where("id = part").select("id", "size", "marks").join(beyond, "id", "left").select(
+        "id", "size", "marks", F.coalesce("beyond", F.lit(0).cast("long")).alias("beyond"),
+        F.least("least", F.col("size").cast("long")).alias("least"))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                yield marks(mix(np.concatenate([x for x, _ in _firsts(b.column(0), b.column(1), percent)]).view(np.uint64)), filter_bits)
+
+    twice = twice_filter(grouped.select("size", "tokens").mapInArrow(mark, MARKS_SCHEMA), filter_bits)
+    index = _index(grouped.withColumn("pair", F.lit(0).cast("long")), percent, twice, filter_bits)
+    heads = staged(heads, "group-sets")
+    met = _possible(_across_groups(index, percent, "part").distinct(), heads, percent).withColumn("piece", F.lit(0).cast("long"))
+    found = staged(_compared(staged(met, "near-groups"), sets).withColumn("link", _reached(percent)), "compared-groups")
+    links = found.where("link").select("a", "b")
+    joined = components(links)
+    for end in ("a", "b"):
+        of_end = heads.select(F.col("id").alias(end), F.col("beyond").alias(f"beyond_{end}"), F.col("least").alias(f"least_{end}"))
+        found = found.join(of_end, end).join(joined.select(F.col("node").alias(end), F.col("component").alias(f"into_{end}")), end, "left")
+    most = F.expr("shared + beyond_a + beyond_b")
+    apart = F.coalesce("into_a", "a") != F.coalesce("into_b", "b")
+    return links, staged(found.where(apart & ((100 + percent) * most >= percent * F.expr("least_a + least_b"))), "unsure-groups")
+
+
+def _firsts(sizes: pa.Array, tokens: pa.Array, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The first shingles of each set, among which sets that reach the threshold share one, and their number."""
+    for size, data in zip(sizes.to_pylist(), tokens, strict=True):
+        length = size - (percent * size + 99) // 100 + 1
+        yield unpack(data.as_buffer(), length), length
+
+
+def _index(sets: DataFrame, percent: int, twice: np.ndarray | None = None, filter_bits: int = 0) -> DataFrame:
+    """One row per first shingle of each set, without those that ``twice`` knows of one set only.
 
     ``entry`` holds the shingle and, in its lower bits, the place in the set.
+    Sets of another ``pair`` have other lists.
     """
-    schema = INDEX_SCHEMA
+    schema, sent = INDEX_SCHEMA, sets.sparkSession.sparkContext.broadcast(twice)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids, parts, sizes = (b.column(k).to_numpy() for k in range(3))
-            lengths = sizes - (percent * sizes.astype(np.int64) + 99) // 100 + 1
-            if not len(ids):
+            if not b.num_rows:
                 continue
-            tokens = np.concatenate([unpack(t.as_buffer(), n) for t, n in zip(b.column(3), lengths, strict=True)])
+            firsts, lengths = zip(*_firsts(b.column(2), b.column(3), percent), strict=True)
+            tokens, lengths = np.concatenate(firsts), np.array(lengths)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            entries = tokens << PLACE_BITS | np.minimum(place, (1 << PLACE_BITS) - 1)
-            yield batch(schema, entries, *(np.repeat(x, lengths) for x in (ids, parts, sizes)))
+            ids, parts, sizes, pairs = (np.repeat(b.column(k).to_numpy(), lengths) for k in (0, 1, 2, 4))
+            own_list = np.where(pairs == 0, np.uint64(0), mix(pairs.view(np.uint64)) >> np.uint64(24)).astype(np.int64)
+            entries = (tokens ^ own_list) << PLACE_BITS | np.minimum(place, (1 << PLACE_BITS) - 1)
+            kept = np.ones(len(tokens), dtype=bool) if sent.value is None else maybe_repeated(
+                mix(tokens.view(np.uint64)), sent.value, filter_bits)
+            yield batch(schema, *(c[kept] for c in (entries, ids, parts, sizes)))
 
-    return sets.select("id", "part", "size", "tokens").mapInArrow(run, schema)
+    return sets.select("id", "part", "size", "tokens", "pair").mapInArrow(run, schema)
 
 
-def _across_groups(index: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that their index lists don't rule out."""
+def _across_groups(index: DataFrame, percent: int, of: str) -> DataFrame:
+    """Sets in different groups that their index lists don't rule out: pairs of their ``id`` or ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 4
@@ -209,79 +279,105 @@ def _across_groups(index: DataFrame, percent: int) -> DataFrame:
             token = columns[0] >> PLACE_BITS
             last = np.searchsorted(token, token[-1]) if len(token) else 0
             held = [c[last:] for c in columns]
-            yield from _list_pairs([c[:last] for c in columns], percent)
-        yield from _list_pairs(held, percent)
+            yield from _list_pairs([c[:last] for c in columns], percent, of)
+        yield from _list_pairs(held, percent, of)
 
     token = F.shiftright("entry", PLACE_BITS)
     return index.repartition(token).sortWithinPartitions(token, "size").mapInArrow(run, PAIR_SCHEMA)
 
 
-def _list_pairs(columns: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+def _outside_largest(lists: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Rows that aren't of their list's largest group."""
+    order = np.lexsort((part, lists))
+    new = np.append(True, (lists[order][1:] != lists[order][:-1]) | (part[order][1:] != part[order][:-1]))
+    run, length = np.cumsum(new) - 1, np.diff(np.append(np.flatnonzero(new), len(order)))
+    of_list = lists[order][new]
+    by_length = np.lexsort((-length, of_list))
+    largest = np.zeros(len(length), dtype=bool)
+    largest[by_length[np.append(True, of_list[by_length][1:] != of_list[by_length][:-1])]] = True
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = ~largest[run]
+    return np.flatnonzero(out)
+
+
+def _list_pairs(columns: list[np.ndarray], percent: int, of: str) -> Iterator[pa.RecordBatch]:
+    """Pairs from whole lists, sorted by size; each row outside a list's largest group meets those of a fitting size."""
     entry, ids, part, size = columns
-    token, place = entry >> PLACE_BITS, entry & ((1 << PLACE_BITS) - 1)
-    if not len(token):
+    if not len(entry):
         return
-    firsts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-    lengths = np.diff(np.append(firsts, len(token)))
-    mixed = np.repeat(np.minimum.reduceat(part, firsts) != np.maximum.reduceat(part, firsts), lengths)
-    token, ids, part, size, place = (c[mixed] for c in (token, ids, part, size, place))
-    left, step, schema = np.arange(len(token)), 1, PAIR_SCHEMA
-    while len(left):
-        left = left[left + step < len(token)]
-        right = left + step
-        near = (token[left] == token[right]) & (100 * size[left] >= percent * size[right])
-        left, right = left[near], right[near]
-        possible = np.minimum(size[left] - place[left], size[right] - place[right])
-        open_pairs = (part[left] != part[right]) & ((100 + percent) * possible >= percent * (size[left] + size[right]))
-        x, y = ids[left[open_pairs]], ids[right[open_pairs]]
+    token, place = entry >> PLACE_BITS, entry & ((1 << PLACE_BITS) - 1)
+    lists = np.cumsum(np.append(True, token[1:] != token[:-1]))
+    named, widest = ids if of == "id" else part, int(size.max()) + 1
+    left = _outside_largest(lists, part)
+    key, own = lists * widest + size, lists[left] * widest
+    begins = np.searchsorted(key, own + (percent * size[left] + 99) // 100)
+    counts = np.searchsorted(key, own + np.minimum(100 * size[left] // percent, widest - 1), side="right") - begins
+    chunk = np.cumsum(counts) // PAIRS_AT_ONCE
+    for rows in np.split(np.arange(len(left)), np.flatnonzero(np.diff(chunk)) + 1):
+        x, y = np.repeat(left[rows], counts[rows]), ranges(begins[rows], counts[rows])
+        possible = np.minimum(size[x] - place[x], size[y] - place[y])
+        met = (part[x] != part[y]) & ((100 + percent) * possible >= percent * (size[x] + size[y]))
+        x, y = named[x[met]], named[y[met]]
         if len(x):
             pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)]), axis=1)
-            yield batch(schema, pairs[0], pairs[1])
-        step += 1
+            yield batch(PAIR_SCHEMA, pairs[0], pairs[1])
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that may reach the threshold, judged by their sets' marks.
+    """The pairs (``a``, ``b``) that may reach the threshold, judged by their sets' ``marks``.
 
     Every mark that differs stands for a shingle that only one of the two has.
-    This spares sending whole sets for most pairs and never leaves out a link.
+    ``beyond`` more may be shared, by sets of ``least`` shingles. This spares
+    sending whole sets for most pairs and never leaves out a link.
     """
     def side(end: str) -> DataFrame:
-        return sets.where("size > 0").select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
-                                             F.col("marks").alias(f"marks_{end}"))
+        return sets.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("size", "beyond", "least", "marks")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x, y = (np.frombuffer(b"".join(b.column(k).to_pylist()), np.uint64).reshape(b.num_rows, -1) for k in (4, 5))
-            sizes = b.column(2).to_numpy().astype(np.int64) + b.column(3).to_numpy()
-            shared = (sizes - np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)) // 2
-            yield b.select([0, 1]).filter(pa.array((100 + percent) * shared >= percent * sizes))
+            x, y = (np.frombuffer(b"".join(b.column(k).to_pylist()), np.uint64).reshape(b.num_rows, -1) for k in (5, 6))
+            sizes, beyond, least = (b.column(k).to_numpy() for k in (2, 3, 4))
+            shared = (sizes - np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)) // 2 + beyond
+            yield b.select([0, 1]).filter(pa.array((100 + percent) * shared >= percent * least))
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "marks_a", "marks_b")
+    sums = [(F.col(f"{c}_a").cast("long") + F.col(f"{c}_b")).alias(c) for c in ("size", "beyond", "least")]
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *sums, "marks_a", "marks_b")
     return both.mapInArrow(run, PAIR_SCHEMA)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the threshold; each ``b`` is compared as it streams by."""
-    pairs = staged(_possible(pairs, sets, percent), "set-pairs")
-    wanted = pairs.select("a", F.col("b").alias("id")).unionByName(pairs.select("a", F.col("a").alias("id")).distinct())
-    held = (wanted.join(sets.where("size > 0"), "id").select("a", "id", "tokens")
-            .repartition("a").sortWithinPartitions("a", F.col("id") != F.col("a")))
-    schema = PAIR_SCHEMA
+    """The pairs (``a``, ``b``) whose sets reach the threshold."""
+    alone = sets.where("size > 0").select("id", "size", "marks", F.lit(0).alias("beyond"), F.col("size").alias("least"))
+    left = staged(_possible(pairs, alone, percent).withColumn("piece", F.lit(0).cast("long")), "set-pairs")
+    return staged(_compared(left, sets).where(_reached(percent)).select("a", "b"), "set-links")
+
+
+def _reached(percent: int) -> F.Column:
+    return 100 * F.col("shared") >= percent * (F.col("size_a") + F.col("size_b") - F.col("shared"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sizes of both sets of each pair and their ``shared`` shingles; each ``b`` is compared as it streams by.
+
+    Pairs of one ``a`` can be dealt to several tasks by their ``piece``.
+    """
+    wanted = pairs.select("a", "piece", F.col("b").alias("id")).unionByName(
+        pairs.select("a", "piece", F.col("a").alias("id")).distinct())
+    held = (wanted.join(sets.where("size > 0"), "id").select("a", "id", "tokens", "piece")
+            .repartition("a", "piece").sortWithinPartitions("a", "piece", F.col("id") != F.col("a")))
+    schema = SHARED_SCHEMA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, own = None, np.zeros(0, np.int64)
         for b in batches:
-            linked = []
+            rows = []
             for a, other, tokens in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2), strict=True):
                 found = unpack(tokens.as_buffer())
                 if a == other:
                     pivot, own = a, np.sort(found)
                 elif a == pivot:
                     at = np.minimum(np.searchsorted(own, found), len(own) - 1)
-                    both = int((own[at] == found).sum())
-                    if 100 * both >= percent * (len(own) + len(found) - both):
-                        linked.append((a, other))
-            yield batch(schema, [x for x, _ in linked], [y for _, y in linked])
+                    rows.append((a, other, len(own), len(found), int((own[at] == found).sum())))
+            yield batch(schema, *([r[k] for r in rows] for k in range(5)))
 
-    return staged(held.mapInArrow(run, schema), "set-links")
+    return held.mapInArrow(run, schema)
