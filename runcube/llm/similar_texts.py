@@ -99,8 +99,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sides = [unsure.select(F.col(a).alias("part"), F.xxhash64("a", "b").alias("pair"), F.expr(f"shared + beyond_{b}").alias("room"),
                            F.col(f"least_{b}").alias("least")) for a, b in ("ab", "ba")]
     able = F.expr(f"{100 + percent} * (room + coalesce(beyond, 0)) >= {percent} * (size + least)")
-    invited = grouped.join(members.select("id", "beyond"), "id", "left").join(sides[0].unionByName(sides[1]), "part").where(able)
-    meeting = _across_groups(_index(invited, percent), percent, "id").distinct()
+    invited = grouped.select("id", "part", "size").join(members.select("id", "beyond"), "id", "left").join(
+        sides[0].unionByName(sides[1]), "part").where(able)
+    invited = staged(invited.select("id", "part", "pair"), "invited-sets")  # whole sets join only where they are stored
+    meeting = _across_groups(_index(sets.where("size > 0").join(invited, "id"), percent), percent, "id").distinct()
     rest = _confirmed(meeting, sets, percent)
     labels = components(close.unionByName(near).unionByName(rest)).withColumnRenamed("node", "id")
     of_kind = kinds.join(labels, "id", "left").select("signature", F.coalesce("component", "id").alias("component"))
