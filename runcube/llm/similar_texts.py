@@ -86,8 +86,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     common, times = _common_shingles(rows, words)
     sets = _stored_by_id(_sets(rows, words, common))
     kinds = staged(sets.where("size > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("id")), "kinds")
-    chosen = kinds.withColumnRenamed("signature", "kind")
-    unique = sets.join(chosen, "id").where(F.col("signature") == F.col("kind")).select(sets.columns)
+    # By id alone, as the sets are stored: a second key would have them all shuffled.
+    unique = sets.where("size > 0").join(kinds.select("id"), "id", "left_semi")
     shuffled = Window.partitionBy("token", "piece").orderBy(F.xxhash64("id", "token"), "id")
     neighbours = _sketch(unique, common, times).select("id", F.lag("id").over(shuffled).alias("other")).where("id <> other").select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
