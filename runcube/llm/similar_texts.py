@@ -92,7 +92,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     neighbours = _sketch(unique, common, times).select("id", F.lag("id").over(shuffled).alias("other")).where("id <> other").select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     close = _confirmed(neighbours, sets, percent)
-    parts = components(close).select(F.col("node").alias("id"), F.col("component").alias("part"))
+    parts = staged(components(close).select(F.col("node").alias("id"), F.col("component").alias("part")), "groups")
     grouped = unique.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
     members = staged(_members(grouped, sets), "group-members")
     near, unsure = _near_groups(grouped, members, sets, percent, filter_bits)
@@ -230,7 +230,7 @@ def _near_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, percen
     met = _possible(_across_groups(index, percent, "part").distinct(), heads, percent).withColumn("piece", F.lit(0).cast("long"))
     found = staged(_compared(staged(met, "near-groups"), sets).withColumn("link", _reached(percent)), "compared-groups")
     links = found.where("link").select("a", "b")
-    joined = components(links)
+    joined = staged(components(links), "joined-groups")
     for end in ("a", "b"):
         of_end = heads.select(F.col("id").alias(end), F.col("beyond").alias(f"beyond_{end}"), F.col("least").alias(f"least_{end}"))
         found = found.join(of_end, end).join(joined.select(F.col("node").alias(end), F.col("component").alias(f"into_{end}")), end, "left")
