@@ -26,11 +26,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that an earlier document has out of later ones; every document stays, if only with an empty text."""
-    kept = line_dedup.drop_repeated_lines(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    own = {c: f"own_{c}" for c in others}  # the operator adds columns that documents may have too
+    kept = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(own), carry=list(own.values()))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars"))
+        kept = kept.withColumn("own_n_chars", F.when(F.col("n_dropped") == 0, F.col("own_n_chars"))
                                .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
