@@ -17,7 +17,7 @@ or whose remaining shingles are too few. What is left are pairs of groups. Most
 of them are ruled out by what their two sets can share at most, going by small
 bitmaps, and what the members have beyond these. The others' two sets are
 compared; a link joins their groups. Only members of groups that may still link
-meet in lists of their own, and are compared in full if their bitmaps allow.
+meet, in lists of the larger group, and are compared in full if their bitmaps allow.
 """
 
 from __future__ import annotations
@@ -96,12 +96,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grouped = unique.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
     members = staged(_members(grouped, sets), "group-members")
     near, unsure = _near_groups(grouped, members, sets, percent, filter_bits)
-    sides = [unsure.select(F.col(a).alias("part"), F.xxhash64("a", "b").alias("pair"), F.expr(f"shared + beyond_{b}").alias("room"),
-                           F.col(f"least_{b}").alias("least")) for a, b in ("ab", "ba")]
-    able = F.expr(f"{100 + percent} * (room + coalesce(beyond, 0)) >= {percent} * (size + least)")
-    invited = grouped.select("id", "part", "size").join(members.select("id", "beyond"), "id", "left").join(
-        sides[0].unionByName(sides[1]), "part").where(able)
-    invited = staged(invited.select("id", "part", "pair"), "invited-sets")  # whole sets join only where they are stored
+    invited = staged(_invited(grouped, members, unsure, percent), "invited-sets")  # whole sets join only where they are stored
     meeting = _across_groups(_index(sets.where("size > 0").join(invited, "id"), percent), percent, "id").distinct()
     rest = _confirmed(meeting, sets, percent)
     labels = components(close.unionByName(near).unionByName(rest)).withColumnRenamed("node", "id")
@@ -214,10 +209,11 @@ def _near_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, percen
     A shingle that two members share is one that their groups' sets share, or
     one that a member has beyond its group's.
     """
-    beyond = members.groupBy(F.col("part").alias("id")).agg(F.max("beyond").alias("beyond"), F.min("size").alias("least"))
+    beyond = members.groupBy(F.col("part").alias("id")).agg(
+        F.max("beyond").alias("beyond"), F.min("size").alias("least"), F.count("*").alias("others"))
     heads = grouped.where("id = part").select("id", "size", "marks").join(beyond, "id", "left").select(
         "id", "size", "marks", F.coalesce("beyond", F.lit(0).cast("long")).alias("beyond"),
-        F.least("least", F.col("size").cast("long")).alias("least"))
+        F.least("least", F.col("size").cast("long")).alias("least"), F.coalesce("others", F.lit(0)).alias("others"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -232,13 +228,30 @@ def _near_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, percen
     links = found.where("link").select("a", "b")
     joined = staged(components(links), "joined-groups")
     for end in ("a", "b"):
-        of_end = heads.select(F.col("id").alias(end), F.col("beyond").alias(f"beyond_{end}"), F.col("least").alias(f"least_{end}"))
+        of_end = heads.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("beyond", "least", "others")])
         found = found.join(of_end, end).join(joined.select(F.col("node").alias(end), F.col("component").alias(f"into_{end}")), end, "left")
     most = F.expr("shared + beyond_a + beyond_b")
     apart = F.coalesce("into_a", "a") != F.coalesce("into_b", "b")
     return links, staged(found.where(apart & ((100 + percent) * most >= percent * F.expr("least_a + least_b"))), "unsure-groups")
 
 
+def _invited(grouped: DataFrame, members: DataFrame, unsure: DataFrame, percent: int) -> DataFrame:
+    """Members that may link with a member of another group, in the lists (``pair``) where they meet.
+
+    The smaller group of each ``unsure`` pair visits the lists of the larger one,
+    whose members are thus listed once for all visitors. ``part`` tells hosts (1)
+    from visitors (0): only a host and a visitor are compared.
+    """
+    host = F.when(F.col("others_a") > F.col("others_b"), F.col("a")).otherwise(F.col("b"))
+    ends = [unsure.select(F.col(a).alias("part"), host.alias("host"),
+                          F.expr(f"{100 + percent} * (shared + beyond_{b}) - {percent} * least_{b}").alias("room"))
+            for a, b in ("ab", "ba")]
+    lists = ends[0].unionByName(ends[1]).groupBy("part", "host").agg(F.max("room").alias("room"))
+    able = F.expr(f"room + {100 + percent} * coalesce(beyond, 0) >= {percent} * size")
+    return grouped.select("id", "part", "size").join(members.select("id", "beyond"), "id", "left").join(lists, "part").where(
+        able).select("id", (F.col("part") == F.col("host")).cast("long").alias("part"), F.xxhash64("host").alias("pair"))
+
+
 def _firsts(sizes: pa.Array, tokens: pa.Array, percent: int) -> Iterator[tuple[np.ndarray, int]]:
     """The first shingles of each set, among which sets that reach the threshold share one, and their number."""
     for size, data in zip(sizes.to_pylist(), tokens, strict=True):
