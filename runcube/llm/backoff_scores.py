@@ -1,9 +1,10 @@
 """How likely each text is to a language model of the whole corpus (stupid backoff).
 
-A run of words, ``order`` long at most, that occurs elsewhere too scores
-(count - 1) / (count of the run without its last word - 1), so that a text
-never vouches for itself. Other runs back off to the run without their first
-word, times a factor, and at last to the last word's share of all words.
+A run of words, ``order`` long at most, that other texts have too scores its
+count there / the count there of the run without its last word: a text never
+vouches for itself, however often it repeats a phrase. Other runs back off to
+the run without their first word, times a factor, and at last to the last
+word's count in other texts, 1 at least, as a share of all words.
 
 Each word travels with the words before it to the part of the word just before
 it, where all runs through that word and their beginnings are counted. Frequent
@@ -15,7 +16,8 @@ them scores the word. Scores are added up by text before they leave the task,
 packed by blocks of texts; each block then sums its texts' parts.
 
 Words with counts at hand travel as their number among these, the most frequent
-first, others as 63-bit hashes.
+first, others as 63-bit hashes. With each travels how often its text has it and
+the word before it; longer runs of a text are counted where they meet.
 """
 
 from __future__ import annotations
@@ -48,7 +50,8 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     The first word of a text follows a mark that begins every text; no run
     reaches beyond it. Texts without words score 0, with a null mean. Rows
-    without an id are ignored, rows sharing an id are summed. The counts of the
+    without an id are ignored. Rows sharing an id are summed, and don't vouch for
+    each other's runs, only for single words. The counts of the
     most frequent words, ``frequent`` at most, are sent to every executor.
     """
     if order < 2:
@@ -72,10 +75,10 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ids, found = b.column(0).to_numpy(), []
             for w in hashed_words(b.column(1)):
                 row, words = _runs(_numbers(_wide(w.hashes), names, numbers), w.bounds, width)
-                found.append((ids[w.first_row + row], words))
+                found.append((ids[w.first_row + row], words, _own(row, words)))
             if not found:
                 continue
-            own, words = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
+            texts, words, own = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
             before, last = words[-2], words[-1]
             split, rare = _split(before, times, most), last >= RARE
             first = np.flatnonzero(before != BEGIN)
@@ -87,7 +90,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             by_part = np.argsort(part, kind="stable")
             place = np.concatenate([first, second])[by_part]
             found_parts, starts = np.unique(part[by_part], return_index=True)
-            cuts, sent_runs = [*starts.tolist(), len(place)], np.vstack([own.view(np.uint64), words])[:, place]
+            cuts, sent_runs = [*starts.tolist(), len(place)], np.vstack([texts.view(np.uint64), words, own])[:, place]
             yield batch(RUN_SCHEMA, found_parts, np.diff(cuts),
                         [_squeezed(sent_runs[:, x:y]) for x, y in zip(cuts[:-1], cuts[1:], strict=True)])
 
@@ -164,6 +167,13 @@ def _runs(numbers: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarr
     return np.repeat(full, sizes[full] + 1), np.stack([line[at - k] for k in range(width - 1, -1, -1)])
 
 
+def _own(row: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How often each place's text has the last word (lower half) and the one before it (upper half)."""
+    last = _times(mix(row.astype(np.uint64)) + mix(words[-1])).astype(np.uint64)
+    before = np.where(words[-2] == BEGIN, np.uint64(1), np.append(np.uint64(0), last[:-1]))
+    return before << np.uint64(32) | last
+
+
 def _split(words: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
     """Which words are too frequent for one part; the mark that begins texts always is."""
     return (words == BEGIN) | (_counts(words, counts) > most)
@@ -242,11 +252,16 @@ def _times(keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def _elsewhere(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How often each key occurs in other texts."""
+    return _times(keys) - _times(mix(keys) + texts)
+
+
 def _score(held: list, second: bool, counts: np.ndarray, most: int, total: int, factor: float, order: int) -> list[np.ndarray]:
     """(ids, words, scores) of the words that this part scores; ``second`` parts hold words that travelled twice."""
-    words = np.concatenate([_unsqueezed(data, n, 1 + max(order, 3)) for n, data in held], axis=1)
-    ids = words[0].view(np.int64)
-    before, last = words[-2], words[-1]
+    words = np.concatenate([_unsqueezed(data, n, 2 + max(order, 3)) for n, data in held], axis=1)
+    ids, own_words, words = words[0].view(np.int64), words[-1], words[1:-1]
+    before, last, text = words[-2], words[-1], mix(ids.view(np.uint64))
     split = _split(before, counts, most)
     begins = [mix(before)]
     for k in range(3, order + 1):
@@ -255,22 +270,26 @@ def _score(held: list, second: bool, counts: np.ndarray, most: int, total: int,
     left, scored, score = last != OUTSIDE, np.zeros(len(ids), bool), np.zeros(len(ids))
     for k in range(order, 1, -1):
         here = np.flatnonzero(~split) if k == 2 and not second else np.arange(len(ids))
-        times = _times((begins[k - 2] + ends)[here])
+        times = _elsewhere((begins[k - 2] + ends)[here], text[here])
         whole = left[here] & (words[-k][here] != OUTSIDE)
-        seen = whole & (times > 1)
+        seen = whole & (times > 0)
         score[here[whole & ~seen]] += np.log10(factor)
         left[here[seen]] = False
         if second and k > 2:
             continue
         own = np.flatnonzero(seen & split[here] if second else seen)
-        starts = _counts(before[here[own]], counts) if second else _times(begins[k - 2][here])[own]
-        score[here[own]] += np.log10(times[own] - 1) - np.log10(starts - 1)
+        if second:
+            starts = _counts(before[here[own]], counts) - (own_words[here[own]] >> np.uint64(32)).astype(np.int64)
+        else:
+            starts = _elsewhere(begins[k - 2][here], text[here])[own]
+        score[here[own]] += np.log10(times[own]) - np.log10(starts)
         scored[here[own]] = True
     alone = np.flatnonzero(left if second else left & ~split & (last < RARE))
     count = _counts(last[alone], counts)
     if second:
         count = np.where(last[alone] >= RARE, _times(last)[alone], count)
-    score[alone] += np.log10(count / total)
+    others = count - (own_words[alone] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    score[alone] += np.log10(np.maximum(others, 1) / total)
     scored[alone] = True
     docs, place = np.unique(ids[scored], return_inverse=True)
     return [docs, np.bincount(place, minlength=len(docs)), np.bincount(place, score[scored], len(docs))]

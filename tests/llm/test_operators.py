@@ -105,19 +105,23 @@ def test_overlapping_passages_shared_with_different_documents(spark):
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_language_model_scores(spark, docs, order):
     texts = [[None, *words(t)] for _, t, *_ in sample()]
-    runs = Counter(tuple(t[k:k + n]) for t in texts if len(t) > 1 for n in range(1, order + 1) for k in range(len(t) - n + 1))
+    own = [Counter(tuple(t[k:k + n]) for n in range(1, order + 1) for k in range(len(t) - n + 1)) if len(t) > 1 else Counter()
+           for t in texts]
+    runs = sum(own, Counter())
     total = sum(len(t) - 1 for t in texts)
 
-    def score(run):
+    def score(run, i):
+        others = runs[run] - own[i][run]
         if len(run) == 1:
-            return math.log10(runs[run] / total)
-        return math.log10((runs[run] - 1) / (runs[run[:-1]] - 1)) if runs[run] > 1 else math.log10(0.4) + score(run[1:])
+            return math.log10(max(others, 1) / total)
+        return math.log10(others / (runs[run[:-1]] - own[i][run[:-1]])) if others else math.log10(0.4) + score(run[1:], i)
 
     for limits in ({"frequent": 3}, {}, {"part_words": 80}, {"frequent": 100, "part_words": 80}):
         got = {r.doc_id: r for r in backoff_scores.backoff_scores(docs, order=order, **limits).collect()}
         for i, t in enumerate(texts):
             assert got[i].n_words == len(t) - 1
-            assert got[i].log10_score == pytest.approx(sum(score(tuple(t[max(0, k - order + 1):k + 1])) for k in range(1, len(t))))
+            assert got[i].log10_score == pytest.approx(
+                sum(score(tuple(t[max(0, k - order + 1):k + 1]), i) for k in range(1, len(t))))
 
 
 def test_words_with_partly_equal_hashes_count_apart(spark):
@@ -130,6 +134,18 @@ def test_words_with_partly_equal_hashes_count_apart(spark):
     assert [r.log10_score for r in got] == pytest.approx([math.log10(0.4 / 2)] * 2)
 
 
+@pytest.mark.parametrize("limits", [{}, {"part_words": 80}])
+def test_a_repeated_phrase_does_not_vouch_for_itself(spark, limits):
+    others = [f"people buy cheap bread and pills in town {k}" for k in range(9)]
+
+    def scores(text):
+        docs = spark.createDataFrame(list(enumerate([text, *others])), "doc_id long, text string")
+        return {r.doc_id: r.mean_log10 for r in backoff_scores.backoff_scores(docs, **limits).collect()}
+
+    once, often = scores("buy cheap pills"), scores(" ".join(["buy cheap pills"] * 50))
+    assert often[0] <= once[0] and often[0] < often[1]
+
+
 def test_familiar_pairs_in_senseless_order_score_lower(spark):
     texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
     got = {r.doc_id: r.log10_score for r in backoff_scores.backoff_scores(
