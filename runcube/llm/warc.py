@@ -72,7 +72,7 @@ def write_archives(pages: DataFrame, folder: str, dictionary_bytes: int = 32768)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_record(str(r["page_id"]), r["url"], r["payload"], r["payload_sha1"],
+        rows = (_record("" if r["page_id"] is None else str(r["page_id"]), r["url"], r["payload"], r["payload_sha1"],
                         None if r["refers_to"] is None else str(r["refers_to"]))
                 for b in batches for r in _rows(b))
         first = list(islice(rows, _SAMPLE_RECORDS))
@@ -144,7 +144,7 @@ def parse_record(data: bytes) -> dict:
             sha1 = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
         if fields["warc-type"] == "response" and (len(payload) != length or sha1 not in (None, hashlib.sha1(payload).hexdigest())):
             raise ValueError("the payload differs from its length or digest")
-    name = lambda x: x and x.removeprefix("<urn:page:").removesuffix(">")
+    name = lambda x: x and x.removeprefix("<urn:page:").removesuffix(">") or None
     return {"record_id": name(fields["warc-record-id"]), "record_type": fields["warc-type"],
             "target_uri": fields.get("warc-target-uri"), "refers_to_id": name(fields.get("warc-refers-to")),
             "payload_digest": sha1, "payload_bytes": length,
@@ -195,7 +195,8 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     The payload is the page's ``html`` in UTF-8, empty for null. Of pages with
     equal payloads of at least ``min_revisit_bytes``, the one with the largest
     ``page_id`` keeps the payload and the others become revisits of it; equal
-    ids are told apart by nothing and all keep it. Other columns are ignored.
+    ids are told apart by nothing and all keep it. Pages without an id keep it too,
+    and are read back without a ``record_id``. Other columns are ignored.
     """
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"),
                         F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -226,6 +227,17 @@ def test_archives_round_trip(spark, scratch):
         warc.parse_record(b"WARC/1.1\r\nWARC-Type: response\r\n\r\nx")
 
 
+def test_archived_pages_without_an_id_keep_their_payload(spark, scratch):
+    large = "x" * 1500
+    pages = [(None, "u", large), (None, "v", large), (1, "w", large), (2, "w", large), (None, None, None)]
+    written = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/unnamed")
+    got = warc.read_archives(written).selectExpr("cast(record_id as long) id", "record_type", "refers_to_id", "payload_bytes").collect()
+    assert sorted(map(str, got)) == sorted(map(str, [
+        Row(id=None, record_type="response", refers_to_id=None, payload_bytes=n) for n in (1500, 1500, 0)] + [
+        Row(id=1, record_type="revisit", refers_to_id="2", payload_bytes=1500),
+        Row(id=2, record_type="response", refers_to_id=None, payload_bytes=1500)]))
+
+
 def test_archives_that_begin_with_their_description(spark, scratch):
     # Made-up records of the kinds that other writers add.
     def record(kind, block):
