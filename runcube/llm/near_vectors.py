@@ -3,9 +3,12 @@
 Vectors are scaled to length one and turned so that their principal directions
 come first, then compared tile by tile. A tile comparison adds up the leading
 directions and bounds what the others can still add by the lengths of the
-remaining parts; pairs that cannot reach the threshold are dropped early, and
-the rest get their full cosine in double precision. Tiles whose ranges on the
-first direction lie too far apart are never brought together.
+remaining parts; pairs that cannot reach the threshold are dropped, and the
+rest get their full cosine in double precision. Tiles whose ranges on the
+first direction lie too far apart are never compared.
+
+Every vector is shuffled once and stored once: each comparing task reads the
+tiles it needs from where they are stored, however many tiles there are.
 """
 
 from __future__ import annotations
@@ -16,15 +19,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 from runcube.llm.components import components
 from runcube.llm.staging import batch, staged
 
 TILE_SCHEMA = "tile long, low double, high double, ids array<long>, copies array<long>, vectors binary"
 LINK_SCHEMA = "id long, links long, root long"
+TILES_A_FILE = 8
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -37,23 +41,28 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     by links, ``kept`` whether it is the row's own. Equal vectors are compared
     once and counted as often as they occur. Rows without an id have no links.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    single = isinstance(getattr(vectors.schema[vector_col].dataType, "elementType", None), FloatType)
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"),
+                          F.col(vector_col).cast("array<float>" if single else "array<double>").alias("v"))
     clean = (F.col("id").isNotNull() & F.exists("v", lambda x: x != 0)
              & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)))
     good = rows.where(F.coalesce(clean, F.lit(False)))
-    unique = staged(good.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    found = [_near_unique(unique.where(F.size("v") == n), n, threshold, tile_rows)
-             for n in sorted(r[0] for r in unique.select(F.size("v")).distinct().collect())]
-    pairs = found[0] if found else unique.sparkSession.createDataFrame([], LINK_SCHEMA)
+    found = [_near_unique(good.where(F.size("v") == n), n, threshold, tile_rows)
+             for n in sorted(r[0] for r in good.select(F.size("v")).distinct().collect())]
+    pairs = found[0] if found else good.sparkSession.createDataFrame([], LINK_SCHEMA)
     for more in found[1:]:
         pairs = pairs.unionByName(more)
     pairs = staged(pairs, "vector-links")
     labels = components(pairs.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    per_unique = (unique.join(pairs.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    # Equal vectors are matched by two hashes of 64 bits, so that only ids and hashes are shuffled again.
+    keyed = good.select("id", *_digest(F.col("v")))
+    unique = keyed.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    per_unique = (unique.withColumnRenamed("first_id", "id")
+                  .join(pairs.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
                   .join(labels.withColumnRenamed("node", "id"), "id", "left")
-                  .select("v", F.coalesce("component", "id").alias("component"),
+                  .select("h1", "h2", F.coalesce("component", "id").alias("component"),
                           (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = good.join(per_unique, "v").select("id", "n_links", "component")
+    linked = keyed.join(per_unique, ["h1", "h2"]).select("id", "n_links", "component")
     alone = rows.where(~F.coalesce(clean, F.lit(False))).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     return linked.unionByName(alone).select(
@@ -61,70 +70,94 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         (F.col("id") == F.col("component")).alias("kept"))
 
 
-def _near_unique(unique: DataFrame, size: int, threshold: float, tile_rows: int) -> DataFrame:
-    turn = unique.sparkSession.sparkContext.broadcast(_principal_directions(unique, size))
-    turned_schema = StructType([StructField("first", unique.schema["v"].dataType.elementType),
-                                StructField("id", LongType()), StructField("copies", LongType()),
-                                StructField("v", unique.schema["v"].dataType)])
+def _digest(v: Column) -> list[Column]:
+    return [F.xxhash64(v).alias("h1"), F.xxhash64(F.lit("second"), v).alias("h2")]
+
+
+def _near_unique(good: DataFrame, size: int, threshold: float, tile_rows: int) -> DataFrame:
+    turn = good.sparkSession.sparkContext.broadcast(_principal_directions(good, size))
+    kind = good.schema["v"].dataType
+    number = np.float32 if kind.elementType == FloatType() else np.float64
+    placed_schema = StructType([StructField("first", DoubleType()), StructField("id", LongType()),
+                                StructField("copies", LongType()), StructField("v", kind)])
 
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = _unit(b.column(0), size) @ turn.value
-            flat = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * size), pa.array(x.ravel()))
-            yield batch(turned_schema, x[:, 0], b.column(1), b.column(2), flat)
+            yield batch(placed_schema, _unit(_matrix(b.column(0), size)) @ turn.value[:, 0], b.column(1), b.column(2),
+                        b.column(0))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = TaskContext.get().partitionId() << 32
-        for b in batches:
-            for lo in range(0, b.num_rows, tile_rows):
-                part = b.slice(lo, tile_rows)
-                first = part.column(0).to_numpy()
-                data = part.column(3).flatten().to_numpy().tobytes()
-                yield batch(TILE_SCHEMA, [tile], [first.min()], [first.max()],
-                            [part.column(1).to_pylist()], [part.column(2).to_pylist()], [data])
-                tile += 1
-
-    count = unique.count()
-    turned = unique.select("v", "id", "copies").mapInArrow(rotate, turned_schema)
-    tiles = staged(turned.repartitionByRange(max(1, math.ceil(count / tile_rows)), "first", "id")
-                   .sortWithinPartitions("first").mapInArrow(pack, TILE_SCHEMA), "tiles")
+        for b in _sliced(batches, tile_rows):
+            first = b.column(0).to_numpy()
+            data = _matrix(b.column(3), size).astype(number).tobytes()
+            yield batch(TILE_SCHEMA, [tile], [first.min()], [first.max()],
+                        [b.column(1).to_pylist()], [b.column(2).to_pylist()], [data])
+            tile += 1
+
+    unique = good.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    tiles = staged(unique.mapInArrow(place, placed_schema).sortWithinPartitions("first").mapInArrow(pack, TILE_SCHEMA),
+                   "tiles", maxRecordsPerFile=TILES_A_FILE)
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
-    cell = lambda x: F.floor(x / reach).cast("long")
-    ranges = tiles.select("tile", "low", "high")
-    near = (ranges.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high") + reach))))
-            .alias("x").join(ranges.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high") + reach))))
-                             .alias("y"), "cell")
-            .where(f"x.tile <= y.tile and x.low <= y.high + {reach} and y.low <= x.high + {reach}")
-            .select(F.col("x.tile").alias("x"), F.col("y.tile").alias("y")).distinct())
-    side = lambda name: tiles.select(F.col("tile").alias(name), *(F.col(c).alias(f"{name}_{c}")
-                                                                  for c in ("ids", "copies", "vectors")))
+    side = lambda name: tiles.select(*(F.col(c).alias(f"{name}_{c}") for c in tiles.columns))
+    # Of the two orders of a pair of tiles one counts, by turns, so that all tasks have as much to compare.
+    even = (F.col("x_tile") + F.col("y_tile")) % 2 == 0
+    near = ((F.col("x_tile") == F.col("y_tile")) | ((F.col("x_tile") < F.col("y_tile")) == even)) & (
+        (F.col("x_low") <= F.col("y_high") + reach) & (F.col("y_low") <= F.col("x_high") + reach))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def vectors(data: pa.Scalar) -> np.ndarray:
+            x = np.frombuffer(data.as_buffer(), dtype=number).reshape(-1, size)
+            return _unit(x.astype(np.float64)) @ turn.value
+
+        last, x = None, None
         for b in batches:
             for i in range(b.num_rows):
-                r = b.slice(i, 1).to_pylist()[0]
-                yield batch(LINK_SCHEMA, *_tile_links(r, size, threshold))
+                r = {name: b.column(k)[i] for k, name in enumerate(b.schema.names)}
+                if last != r["x_tile"].as_py():
+                    last, x = r["x_tile"].as_py(), vectors(r["x_vectors"])
+                same = last == r["y_tile"].as_py()
+                ids, copies = ([r[f"{s}_{c}"].values.to_numpy() for s in "xy"] for c in ("ids", "copies"))
+                yield batch(LINK_SCHEMA, *_tile_links(ids, copies, x, x if same else vectors(r["y_vectors"]), same, threshold))
+
+    # Nested loops over stored tiles: joining by tile would shuffle each one once for every tile near it.
+    return side("x").hint("shuffle_replicate_nl").join(side("y"), near).mapInArrow(compare, LINK_SCHEMA)
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of ``rows``, the last one smaller."""
+    held, count = [], 0
+    for b in batches:
+        while count + b.num_rows >= rows:
+            yield pa.concat_batches([*held, b.slice(0, rows - count)])
+            b, held, count = b.slice(rows - count), [], 0
+        if b.num_rows:
+            held.append(b)
+            count += b.num_rows
+    if held:
+        yield pa.concat_batches(held)
+
 
-    return near.join(side("x"), "x").join(side("y"), "y").mapInArrow(compare, LINK_SCHEMA)
+def _matrix(lists: pa.Array, size: int) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
 
 
-def _unit(lists: pa.Array, size: int) -> np.ndarray:
-    x = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+def _unit(x: np.ndarray) -> np.ndarray:
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _principal_directions(unique: DataFrame, size: int) -> np.ndarray:
+def _principal_directions(vectors: DataFrame, size: int) -> np.ndarray:
     """Columns that turn vectors so that the directions of most weight come first."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for b in batches:
-            x = _unit(b.column(0), size)
+            x = _unit(_matrix(b.column(0), size))
             total += x.T @ x
         yield batch("place int, row array<double>", np.arange(size), total.tolist())
 
-    sums = (unique.select("v").mapInArrow(products, "place int, row array<double>")
+    sums = (vectors.select("v").mapInArrow(products, "place int, row array<double>")
             .select("place", F.posexplode("row")).groupBy("place", "pos").agg(F.sum("col").alias("value")).collect())
     moment = np.zeros((size, size))
     for place, pos, value in sums:
@@ -134,31 +167,29 @@ def _principal_directions(unique: DataFrame, size: int) -> np.ndarray:
 
 def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions (i, j) of rows of length one with a cosine of at least ``threshold``."""
-    size = x.shape[1]
-    lead = max(1, size // 8)
-    rest = lambda z, k: np.sqrt(np.maximum(0, (z[:, k:] ** 2).sum(axis=1)))
-    open_pairs = x[:, :lead] @ y[:, :lead].T
-    i, j = np.nonzero(open_pairs + np.outer(rest(x, lead), rest(y, lead)) >= threshold - 1e-9)
-    partial = open_pairs[i, j]
-    done = lead
-    while done < size and len(i):
-        upto = min(size, 2 * done)
-        for lo in range(0, len(i), 1 << 16):
-            part = slice(lo, lo + (1 << 16))
-            partial[part] += np.einsum("ij,ij->i", x[i[part], done:upto], y[j[part], done:upto])
-        done = upto
-        kept = partial + rest(x, done)[i] * rest(y, done)[j] >= threshold - (1e-9 if done < size else 0)
-        i, j, partial = i[kept], j[kept], partial[kept]
+    lead = max(1, x.shape[1] // 3)
+
+    def bounding(z: np.ndarray) -> np.ndarray:
+        return np.column_stack([z[:, :lead], np.sqrt((z[:, lead:] ** 2).sum(axis=1))]).astype(np.float32)
+
+    # Products of these rows are upper bounds, but for single-precision rounding.
+    bound, left, right = threshold - (lead + 4) * 1.2e-7, bounding(x), bounding(y).T
+    found = [np.empty((2, 0), dtype=np.int64)]
+    for lo in range(0, len(x), 256):
+        i, j = np.divmod(np.flatnonzero(left[lo:lo + 256] @ right >= np.float32(bound)), len(y))
+        i += lo
+        for at in range(0, len(i), 1 << 14):
+            part = np.stack([i[at:at + (1 << 14)], j[at:at + (1 << 14)]])
+            found.append(part[:, np.einsum("ij,ij->i", x[part[0]], y[part[1]]) >= threshold])
+    i, j = np.concatenate(found, axis=1)
     return i, j
 
 
-def _tile_links(r: dict, size: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tile_links(ids: list[np.ndarray], copies: list[np.ndarray], x: np.ndarray, y: np.ndarray, same: bool,
+                threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per vector with links: its id, how many it has here, and the smallest id of its group here."""
-    ids = [np.array(r[f"{s}_ids"], dtype=np.int64) for s in "xy"]
-    copies = [np.array(r[f"{s}_copies"], dtype=np.int64) for s in "xy"]
-    x, y = (np.frombuffer(r[f"{s}_vectors"]).reshape(-1, size) for s in "xy")
     i, j = linked_pairs(x, y, threshold)
-    if r["x"] == r["y"]:
+    if same:
         i, j = i[i != j], j[i != j]
         nodes, weights, at = ids[0], np.bincount(i, copies[0][j], len(ids[0])), j
     else:

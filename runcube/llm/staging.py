@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 from runcube.session import run_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` once to a fresh folder of the shared folder and read it back.
 
     What follows reads the table, so it is not computed again and a lost
-    executor costs no more than the tasks that read it.
+    executor costs no more than the tasks that read it. ``options`` are the writer's.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

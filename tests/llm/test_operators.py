@@ -181,6 +181,15 @@ def test_vectors_link_by_cosine(spark):
     assert len(links) > 100 and got == {i: (count[i], c) for i, c in smallest([r[0] for r in rows], links).items()}
 
 
+def test_comparing_vectors_shuffles_no_tile(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 16)))]
+    links = near_vectors._near_unique(spark.createDataFrame(rows, "id long, v array<double>"), 16, 0.95, tile_rows=8)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+    assert links.count() == 0
+
+
 def test_benchmark_items_are_found_also_rephrased(spark):
     rng = random.Random(9)
     items = [(k, sentence(rng, 30) + f" answer{k} rare{k} last{k}") for k in range(5)]
