@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from runcube.plans import ingest, metrics, testruns, topics
-from runcube.sources.lake import read_submission_files
+from runcube.schemas import SUBMISSIONS
+from runcube.sources.lake import read_submission_files, write_submissions
 
 
 def csv_rows(spark, path):
@@ -63,6 +65,23 @@ def test_test_run_records_become_one_submission_each(spark, scratch):
     assert lake.filter(F.size("run_executions") != 1).count() == 0
 
 
+def test_many_small_submissions_are_written_quickly(spark, scratch):
+    rows = spark.range(6000).select(
+        F.lit("workflow").alias("entity"), F.lit("github.com").alias("registry"), F.lit("org").alias("org"),
+        F.concat(F.lit("wf é/%"), (F.col("id") % 7).cast("string")).alias("name"), F.lit("1.0").alias("version"),
+        F.lit("AGC").alias("platform"), F.col("id").alias("submission_id"))
+    subs = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in SUBMISSIONS])
+    # Opening each file through Spark's own writer takes several times as long.
+    start = time.monotonic()
+    write_submissions(subs, f"{scratch}/lake")
+    assert time.monotonic() - start < 10
+    files = glob.glob(f"{scratch}/lake/**/*.json", recursive=True)
+    assert len(files) == 6000
+    back = read_submission_files(spark, f"{scratch}/lake", "*/*/*/name=*6/*/*")
+    assert [tuple(r) for r in back.groupBy("name").count().collect()] == [("wf é/%6", 857)]
+
+
 def test_lake_load_writes_compact_copy_and_rejects(spark, scratch):
     out = f"{scratch}/lake"
     classified = metrics.load_submission_lake(spark, data_dir("odd"), out=out)
