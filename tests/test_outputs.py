@@ -110,3 +110,16 @@ def test_review_counts_are_written(spark, scratch):
     topics.apply_topics(spark, data_dir("odd"), out=out).count()
     counts = {r.review: r.reviews for r in spark.read.parquet(f"{out}/review_counts").collect()}
     assert set(counts) <= {"applied", "declined", "skipped"} and sum(counts.values()) > 0
+
+
+def test_lake_load_reads_each_file_once(spark, scratch):
+    folder = f"{scratch}/raw/workflow/github.com/org/wf/1.0/AGC"
+    os.makedirs(f"{folder}/deeper")
+    for path in (f"{folder}/1700000000000.json", f"{folder}/deeper/1.json", f"{scratch}/raw/0.json"):
+        with open(path, "w") as fh:
+            fh.write('{"runExecutions": [{"executionId": "made-up"}]}')
+    loaded = metrics.load_submissions(spark, read_submission_files(spark, f"{scratch}/raw"), out=f"{scratch}/out")
+    # The file changes after it was loaded.
+    with open(f"{folder}/1700000000000.json", "w") as fh:
+        fh.write("[{}]")
+    assert [(r.version, r.outcome, r.n_runs) for r in loaded.collect()] == [("1.0", "accepted", 1)]
