@@ -4,6 +4,7 @@ for scopes without metrics, and totals that account for every submission."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,10 @@ def test_a_refresh_stopped_while_publishing_loses_no_document(spark, scratch, mo
     docs = {r.name: r.document for r in done["version"].documents.collect()}
     assert set(docs) == {f"wf{k}" for k in range(12)}
     assert set(docs["wf3"]["ALL"].execution_status) == {"FAILED", "ALL"}
+
+
+def test_a_change_writes_few_files_for_each_bucket(spark, scratch):
+    rows = spark.range(0, 1000, 1, 8).withColumn("bucket", (F.col("id") % 4).cast("int"))
+    store.replace_buckets(rows, f"{scratch}/table")
+    assert len(glob.glob(f"{scratch}/table/changes/*/bucket=*/*.parquet")) == 4
+    assert store.read_stored(spark, f"{scratch}/table").count() == 1000
