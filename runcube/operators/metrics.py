@@ -265,14 +265,17 @@ def _cube_bins(runs: DataFrame, scope: list[str], binners: list[Binner],
     Every run becomes one statistics entry plus one entry per binner; entries
     are counted (or summed) at (group, series, bin) grain with map-side partial
     aggregation, then a second aggregation gathers the at most a few hundred
-    entries of each group. Neither shuffle sends a group's raw runs to one task.
+    entries of each group. The runs of a scope are brought together before that, in
+    parts of a bounded size, so that a task holds few groups and large scopes are
+    split. No shuffle sends a group's raw runs to one task.
     """
     measures = measures or {}
     none = F.lit(None).cast("double")
     entries = [F.struct(F.lit("_n").alias("s"), F.lit(0).alias("b"), *[x.alias(n) for n, x in measures.items()])]
     entries += [F.struct(F.lit(b.name).alias("s"), b.index.cast("int").alias("b"),
                          *[none.alias(n) for n in measures]) for b in binners]
-    rows = runs.select(*scope, *STATUS_DIMS, F.inline(F.array(*entries))).filter(F.col("b").isNotNull())
+    rows = runs.hint("rebalance", *scope).select(*scope, *STATUS_DIMS, F.inline(F.array(*entries))).filter(
+        F.col("b").isNotNull())
     stat_cols = [f"{n}_{k}" for n in measures for k in ("min", "sum", "max", "n")]
     aggs = [F.count(F.lit(1)).alias("c"), F.count("execution_status").alias("rc")]
     for n in measures:

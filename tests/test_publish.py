@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import same_rows
 from conftest import data_dir
+from runcube.operators.metrics import all_run_metrics
 from runcube.plans import metrics
 from runcube.schemas import SCOPE_ENTRY, SCOPE_VERSION, SUBMISSIONS
 from runcube.sources.tables import read_submissions_table
@@ -104,3 +105,11 @@ def test_a_change_writes_few_files_for_each_bucket(spark, scratch):
     store.replace_buckets(rows, f"{scratch}/table")
     assert len(glob.glob(f"{scratch}/table/changes/*/bucket=*/*.parquet")) == 4
     assert store.read_stored(spark, f"{scratch}/table").count() == 1000
+
+
+def test_runs_of_a_scope_come_together_before_they_are_cubed(spark):
+    runs = spark.createDataFrame([("wf", "AGC", "SUCCESSFUL", None, 5.0, 1.0, 1.0, 1.0)], "name string, platform string, "
+        "execution_status string, date_executed string, execution_time_seconds double, cpu double, memory_gb double, cost_value double")
+    found = all_run_metrics(runs, ["name"])
+    assert "REBALANCE_PARTITIONS_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 4
