@@ -70,6 +70,24 @@ def test_components_of_long_chains_and_stars(spark):
     assert got == smallest({x for p in links for x in p}, links)
 
 
+@pytest.mark.parametrize("share", [10, 50])
+def test_components_of_links_dealt_to_several_tasks(spark, share):
+    links = [(i * 37 % 101, (i + 1) * 37 % 101) for i in range(70)] + [(200, i) for i in range(201, 260)]
+    table = spark.createDataFrame(links, "a long, b long").repartition(7)
+    got = [(r.node, r.component) for r in components(table, share=share).collect()]
+    assert len(got) == len(dict(got)) and dict(got) == smallest({x for p in links for x in p}, links)
+
+
+def test_components_of_few_links_take_few_jobs(spark):
+    links = spark.range(400).selectExpr("id as a", "id + 1 as b")  # a chain, which takes many rounds if nodes only join neighbours
+    spark.sparkContext.setJobGroup("few-links", "components of a chain")
+    try:
+        assert components(links).where("component = 0").count() == 401
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-links")) <= 12
+
+
 def test_lines_stay_in_the_first_document(spark, docs):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, filter_bits=1 << 22).collect()}
     assert len(got) == len(sample())
